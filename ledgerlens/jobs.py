@@ -16,7 +16,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerlens.operators import directory, investigate, kpis, quality, summaries, typologies
+from ledgerlens.operators import directory, investigate, kpis, networks, quality, summaries, typologies
 from ledgerlens.plans import reporting, store
 from ledgerlens.session import fresh_dir
 from ledgerlens.sources import feed as feed_ops
@@ -237,6 +237,29 @@ def case_account_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return investigate.case_account_profile(read_ledger(spark, data_dir), read_cases(spark, data_dir))
 
 
+# Account networks.
+
+
+def laundering_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    return networks.laundering_components(read_ledger(spark, data_dir))
+
+
+def component_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return networks.component_summary(read_ledger(spark, data_dir))
+
+
+def multi_hop_exposure(spark: SparkSession, data_dir: str, max_hops: int = 3) -> DataFrame:
+    return networks.multi_hop_exposure(read_ledger(spark, data_dir), read_cases(spark, data_dir), max_hops)
+
+
+def flagged_cycles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return networks.flagged_cycles(read_ledger(spark, data_dir))
+
+
+def distance_to_flagged(spark: SparkSession, data_dir: str, max_hops: int = 4) -> DataFrame:
+    return networks.distance_to_flagged(read_ledger(spark, data_dir), max_hops)
+
+
 # Bank directory.
 
 

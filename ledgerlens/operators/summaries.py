@@ -32,9 +32,15 @@ WEEKDAYS = ["Sunday", "Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "S
 PAIR_ARROW = " → "
 
 
+def weekday_of_day_num(day_num) -> F.Column:
+    """English weekday name of a day number (0 = Sunday); null stays null."""
+    num = F.col(day_num) if isinstance(day_num, str) else day_num
+    return F.when(num.isNotNull(), F.element_at(F.array(*[F.lit(d) for d in WEEKDAYS]), num + 1))
+
+
 def weekday_name(c) -> F.Column:
     """English weekday name of a date or NTZ timestamp, independent of locale and zone."""
-    return F.element_at(F.array(*[F.lit(d) for d in WEEKDAYS]), F.dayofweek(c))
+    return weekday_of_day_num(F.dayofweek(c) - 1)
 
 
 def daily_summary(tx: DataFrame) -> DataFrame:
@@ -208,7 +214,7 @@ def hourly_heatmap(tx: DataFrame) -> DataFrame:
             money_sum("amount_paid").alias("total_volume_usd"),
         )
         .select(
-            F.element_at(F.array(*[F.lit(d) for d in WEEKDAYS]), F.col("day_num") + 1).alias("day_of_week"),
+            weekday_of_day_num("day_num").alias("day_of_week"),
             "day_num",
             "hour_of_day",
             "total_transactions",
