@@ -15,12 +15,15 @@ import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 from ledgerlens.operators import directory, investigate, kpis, networks, quality, summaries, typologies
 from ledgerlens.plans import reporting, store
 from ledgerlens.session import fresh_dir
 from ledgerlens.sources import feed as feed_ops
-from ledgerlens.sources.tables import read_cases, read_directory, read_feed, read_ledger
+from ledgerlens.sources.tables import LEDGER_SCHEMA, read_cases, read_directory, read_feed, read_ledger
+from ledgerlens.streaming import feed_stream, ledger_streams
+from ledgerlens.streaming.runner import changelog_sink, replay
 
 # Date range of the standard flagged-activity breakdown, both days included.
 INVESTIGATION_START = dt.date(2022, 9, 1)
@@ -32,6 +35,10 @@ DEFAULT_FORMATS = ("ACH", "Wire")
 DEFAULT_CURRENCIES = ("US Dollar", "Euro")
 
 
+# Streams replay their table in this many key ranges, one restart per range.
+STREAM_SLICES = 5
+
+
 def _root(spark: SparkSession, root: str | None, label: str) -> str:
     return root or fresh_dir(spark, label)
 
@@ -360,3 +367,102 @@ def export_summary_csv(spark: SparkSession, data_dir: str, root: str | None = No
 
 def refresh_reporting(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     return store.refresh_reporting(spark, read_feed(spark, data_dir), _root(spark, root, "reporting"))
+
+
+# Streams. Each replays its table into a landing folder in ascending key
+# ranges and runs the stream after every range from one checkpoint, so all
+# runs after the first are restarts; the result is read from the sink.
+
+
+def stream_ingest_transfers(
+    spark: SparkSession, data_dir: str, root: str | None = None, slices: int = STREAM_SLICES
+) -> DataFrame:
+    root = _root(spark, root, "stream-ingest")
+    feed = read_feed(spark, data_dir)
+    replay(
+        spark,
+        feed,
+        "feed_row_id",
+        root,
+        slices,
+        lambda lines: lines.writeStream.foreachBatch(feed_stream.ingest_batch_writer(f"{root}/tables")),
+    )
+    schema = T.StructType([T.StructField("source_row_id", T.LongType()), *LEDGER_SCHEMA.fields])
+    return feed_stream.read_streamed_ledger(spark, f"{root}/tables", schema)
+
+
+def _append_stream(spark: SparkSession, table: DataFrame, root: str, slices: int, build) -> DataFrame:
+    sink = f"{root}/sink"
+    replay(
+        spark,
+        table,
+        "transaction_id",
+        root,
+        slices,
+        lambda rows: build(rows).writeStream.format("parquet").option("path", sink).outputMode("append"),
+    )
+    return spark.read.parquet(sink)
+
+
+def _update_stream(spark: SparkSession, table: DataFrame, root: str, slices: int, build):
+    sink = f"{root}/changelog"
+    replay(
+        spark,
+        table,
+        "transaction_id",
+        root,
+        slices,
+        lambda rows: build(rows).writeStream.outputMode("update").foreachBatch(changelog_sink(sink)),
+    )
+    return sink, build(table).schema
+
+
+def stream_suspicious_alerts(
+    spark: SparkSession, data_dir: str, root: str | None = None, slices: int = STREAM_SLICES
+) -> DataFrame:
+    tx = read_ledger(spark, data_dir)
+    return _append_stream(spark, tx, _root(spark, root, "alerts"), slices, ledger_streams.suspicious_alerts)
+
+
+def stream_case_alerts(
+    spark: SparkSession, data_dir: str, root: str | None = None, slices: int = STREAM_SLICES
+) -> DataFrame:
+    tx = read_ledger(spark, data_dir)
+    cases = read_cases(spark, data_dir)
+    return _append_stream(
+        spark, tx, _root(spark, root, "case-alerts"), slices, lambda rows: ledger_streams.case_alerts(rows, cases)
+    )
+
+
+def streaming_daily_summary(
+    spark: SparkSession, data_dir: str, root: str | None = None, slices: int = STREAM_SLICES
+) -> DataFrame:
+    tx = read_ledger(spark, data_dir)
+    sink, schema = _update_stream(spark, tx, _root(spark, root, "daily"), slices, ledger_streams.daily_count_updates)
+    return ledger_streams.read_daily_summary(spark, sink, schema)
+
+
+def streaming_hourly_flags(
+    spark: SparkSession, data_dir: str, root: str | None = None, slices: int = STREAM_SLICES
+) -> DataFrame:
+    tx = read_ledger(spark, data_dir)
+    sink, schema = _update_stream(spark, tx, _root(spark, root, "hourly"), slices, ledger_streams.hourly_flag_updates)
+    return ledger_streams.read_hourly_flags(spark, sink, schema)
+
+
+def streaming_account_risk(
+    spark: SparkSession, data_dir: str, root: str | None = None, slices: int = STREAM_SLICES
+) -> DataFrame:
+    tx = read_ledger(spark, data_dir)
+    sink, schema = _update_stream(
+        spark, tx, _root(spark, root, "account-risk"), slices, ledger_streams.sender_state_updates
+    )
+    return ledger_streams.read_account_risk(spark, sink, schema)
+
+
+def streaming_baseline_kpis(
+    spark: SparkSession, data_dir: str, root: str | None = None, slices: int = STREAM_SLICES
+) -> DataFrame:
+    tx = read_ledger(spark, data_dir)
+    sink, schema = _update_stream(spark, tx, _root(spark, root, "kpis"), slices, ledger_streams.kpi_state_updates)
+    return ledger_streams.read_baseline_kpis(spark, sink, schema)

@@ -10,24 +10,15 @@ from ledgerlens.functions.measures import count_where, is_cross, is_flagged, mea
 from ledgerlens.operators.summaries import APPROX_RSD
 
 
-def _headline(tx: DataFrame, distinct) -> DataFrame:
-    flag = is_flagged()
-    return tx.agg(
-        rows().alias("total_transactions"),
-        count_where(flag).alias("suspicious_count"),
-        money_sum("amount_paid").alias("total_volume_usd"),
-        money_sum_where(flag, "amount_paid").alias("suspicious_volume_usd"),
-        F.count("amount_paid").alias("_amounts"),
-        distinct("from_account").alias("unique_senders"),
-        distinct("to_account").alias("unique_receivers"),
-        distinct("from_bank").alias("unique_banks"),
-    ).select(
-        "total_transactions",
-        "suspicious_count",
-        (F.col("total_transactions") - F.col("suspicious_count")).alias("legitimate_count"),
+def finish_headline(totals: DataFrame) -> DataFrame:
+    """Headline KPI columns from totals, ``_amounts`` (non-null amounts) and distinct counts."""
+    return totals.select(
+        F.col("total_transactions").cast("bigint").alias("total_transactions"),
+        F.col("suspicious_count").cast("bigint").alias("suspicious_count"),
+        (F.col("total_transactions") - F.col("suspicious_count")).cast("bigint").alias("legitimate_count"),
         pct("suspicious_count", "total_transactions", 4).alias("laundering_rate_pct"),
-        "total_volume_usd",
-        "suspicious_volume_usd",
+        F.col("total_volume_usd").cast("decimal(38,2)").alias("total_volume_usd"),
+        F.col("suspicious_volume_usd").cast("decimal(38,2)").alias("suspicious_volume_usd"),
         mean_money("total_volume_usd", "_amounts").alias("avg_transaction_usd"),
         "unique_senders",
         "unique_receivers",
@@ -35,6 +26,22 @@ def _headline(tx: DataFrame, distinct) -> DataFrame:
     )
 
 
+def _headline(tx: DataFrame, distinct) -> DataFrame:
+    flag = is_flagged()
+    return finish_headline(
+        tx.agg(
+            rows().alias("total_transactions"),
+            count_where(flag).alias("suspicious_count"),
+            money_sum("amount_paid").alias("total_volume_usd"),
+            money_sum_where(flag, "amount_paid").alias("suspicious_volume_usd"),
+            F.count("amount_paid").alias("_amounts"),
+            distinct("from_account").alias("unique_senders"),
+            distinct("to_account").alias("unique_receivers"),
+            distinct("from_bank").alias("unique_banks"),
+        )
+    )
+
+
 def baseline_kpis(tx: DataFrame) -> DataFrame:
     """Transfers, flagged share, volumes, mean payment and exact distinct parties."""
     return _headline(tx, lambda c: F.count_distinct(c).cast("bigint"))

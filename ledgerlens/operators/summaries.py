@@ -43,38 +43,47 @@ def weekday_name(c) -> F.Column:
     return weekday_of_day_num(F.dayofweek(c) - 1)
 
 
-def daily_summary(tx: DataFrame) -> DataFrame:
-    """Per day, payment format and currency pair: counts, rate and volumes."""
+DAILY_KEYS = ["txn_date", "payment_format", "payment_currency", "receiving_currency"]
+
+
+def daily_counts(tx: DataFrame) -> DataFrame:
+    """Per day, payment format and currency pair: rows, flagged rows and volumes."""
     flag = is_flagged()
-    return (
-        tx.groupBy(
-            F.to_date("transaction_ts").alias("txn_date"),
-            "payment_format",
-            "payment_currency",
-            "receiving_currency",
-        )
-        .agg(
-            rows().alias("total_transactions"),
-            count_where(flag).alias("suspicious_count"),
-            money_sum("amount_paid").alias("total_volume_usd"),
-            money_sum_where(flag, "amount_paid").alias("suspicious_volume_usd"),
-        )
-        .select(
-            "txn_date",
-            weekday_name("txn_date").alias("day_of_week"),
-            "payment_format",
-            "payment_currency",
-            "receiving_currency",
-            "total_transactions",
-            "suspicious_count",
-            (F.col("total_transactions") - F.col("suspicious_count")).alias("legitimate_count"),
-            pct("suspicious_count", "total_transactions", 4).alias("laundering_rate_pct"),
-            "total_volume_usd",
-            "suspicious_volume_usd",
-        )
+    return tx.groupBy(
+        F.to_date("transaction_ts").alias("txn_date"),
+        "payment_format",
+        "payment_currency",
+        "receiving_currency",
+    ).agg(
+        rows().alias("total_transactions"),
+        count_where(flag).alias("suspicious_count"),
+        money_sum("amount_paid").alias("total_volume_usd"),
+        money_sum_where(flag, "amount_paid").alias("suspicious_volume_usd"),
+    )
+
+
+def finish_daily(counts: DataFrame) -> DataFrame:
+    """Daily summary columns from summed counts: weekday, legitimate count, rate."""
+    return counts.select(
+        "txn_date",
+        weekday_name("txn_date").alias("day_of_week"),
+        "payment_format",
+        "payment_currency",
+        "receiving_currency",
+        F.col("total_transactions").cast("bigint").alias("total_transactions"),
+        F.col("suspicious_count").cast("bigint").alias("suspicious_count"),
+        (F.col("total_transactions") - F.col("suspicious_count")).cast("bigint").alias("legitimate_count"),
+        pct("suspicious_count", "total_transactions", 4).alias("laundering_rate_pct"),
+        F.col("total_volume_usd").cast("decimal(38,2)").alias("total_volume_usd"),
+        F.col("suspicious_volume_usd").cast("decimal(38,2)").alias("suspicious_volume_usd"),
     )
 
 
+def daily_summary(tx: DataFrame) -> DataFrame:
+    """Per day, payment format and currency pair: counts, rate and volumes."""
+    return finish_daily(daily_counts(tx))
+
+
 def payment_format_risk(tx: DataFrame) -> DataFrame:
     """Per payment format: rate, volume, mean and largest payment."""
     return (
@@ -154,6 +163,22 @@ ACCOUNT_RISK_COLUMNS = [
 ]
 
 
+def finish_sender_risk(measures: DataFrame) -> DataFrame:
+    """Rate and composite score from a sender's counts and distinct counts."""
+    return measures.select(
+        "account_id",
+        "bank",
+        F.col("total_txns").cast("bigint").alias("total_txns"),
+        F.col("suspicious_txns").cast("bigint").alias("suspicious_txns"),
+        pct("suspicious_txns", "total_txns", 2).alias("suspicion_rate_pct"),
+        F.col("total_volume_usd").cast("decimal(38,2)").alias("total_volume_usd"),
+        F.col("cross_currency_txns").cast("bigint").alias("cross_currency_txns"),
+        F.col("unique_counterparties").cast("bigint").alias("unique_counterparties"),
+        F.col("payment_formats_used").cast("bigint").alias("payment_formats_used"),
+        risk_score("suspicious_txns", "total_txns", "payment_formats_used", "cross_currency_txns").alias("risk_score"),
+    )
+
+
 def sender_risk_measures(tx: DataFrame) -> DataFrame:
     """Risk measures and score of every sender over all its rows, unfiltered.
 
@@ -163,9 +188,8 @@ def sender_risk_measures(tx: DataFrame) -> DataFrame:
     tasks instead of landing in one.
     """
     flag = is_flagged()
-    return (
-        tx.groupBy(F.col("from_account").alias("account_id"), F.col("from_bank").alias("bank"))
-        .agg(
+    return finish_sender_risk(
+        tx.groupBy(F.col("from_account").alias("account_id"), F.col("from_bank").alias("bank")).agg(
             rows().alias("total_txns"),
             count_where(flag).alias("suspicious_txns"),
             money_sum("amount_paid").alias("total_volume_usd"),
@@ -173,23 +197,15 @@ def sender_risk_measures(tx: DataFrame) -> DataFrame:
             F.count_distinct("to_account").cast("bigint").alias("unique_counterparties"),
             F.count_distinct("payment_format").cast("bigint").alias("payment_formats_used"),
         )
-        .select(
-            "account_id",
-            "bank",
-            "total_txns",
-            "suspicious_txns",
-            pct("suspicious_txns", "total_txns", 2).alias("suspicion_rate_pct"),
-            "total_volume_usd",
-            "cross_currency_txns",
-            "unique_counterparties",
-            "payment_formats_used",
-            risk_score("suspicious_txns", "total_txns", "payment_formats_used", "cross_currency_txns").alias(
-                "risk_score"
-            ),
-        )
     )
 
 
+def leaderboard(scored: DataFrame, limit: int | None = 500) -> DataFrame:
+    """Senders with a flagged row, highest score first, ties by account then bank."""
+    order = [F.col("risk_score").desc_nulls_last(), F.col("account_id").asc_nulls_last(), F.col("bank").asc_nulls_last()]
+    return top_k(scored.where(F.col("suspicious_txns") > 0), order, limit)
+
+
 def account_risk_all(tx: DataFrame) -> DataFrame:
     """Every sender with at least one flagged row, scored, in no order."""
     return sender_risk_measures(tx).where(F.col("suspicious_txns") > 0)
@@ -197,8 +213,7 @@ def account_risk_all(tx: DataFrame) -> DataFrame:
 
 def account_risk(tx: DataFrame, limit: int | None = 500) -> DataFrame:
     """The risk leaderboard: highest scores first, ties by account then bank."""
-    order = [F.col("risk_score").desc_nulls_last(), F.col("account_id").asc_nulls_last(), F.col("bank").asc_nulls_last()]
-    return top_k(account_risk_all(tx), order, limit)
+    return leaderboard(sender_risk_measures(tx), limit)
 
 
 def hourly_heatmap(tx: DataFrame) -> DataFrame:
