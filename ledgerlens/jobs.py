@@ -15,10 +15,11 @@ import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerlens.operators import directory, investigate, kpis, networks, quality, summaries, typologies
-from ledgerlens.plans import reporting, store
+from ledgerlens.plans import incremental, reporting, store
 from ledgerlens.session import fresh_dir
 from ledgerlens.sources import feed as feed_ops
 from ledgerlens.sources.tables import LEDGER_SCHEMA, read_cases, read_directory, read_feed, read_ledger
@@ -346,6 +347,61 @@ def redelivered_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed_ops.redelivered_files(read_feed(spark, data_dir))
 
 
+# Incremental loads.
+
+
+def append_new_feed_files(spark: SparkSession, data_dir: str, root: str | None = None, runs: int = 4) -> DataFrame:
+    """Catch the ledger up with the feed in ``runs`` loads at rising arrival cut-offs.
+
+    Cut-offs are quantiles of the feed's arrival times, the last being the
+    latest arrival; a final repeat of the last run loads nothing. Returns
+    the ledger as committed after the last run.
+    """
+    root = _root(spark, root, "appended")
+    feed = read_feed(spark, data_dir)
+    for cutoff in feed_ops.arrival_cutoffs(feed, runs):
+        incremental.append_new_files(spark, feed.where(F.col("arrived_at") <= F.lit(cutoff)), root)
+    incremental.append_new_files(spark, feed, root)
+    return incremental.appended_ledger(spark, root)
+
+
+def merge_daily_summary(spark: SparkSession, data_dir: str, root: str | None = None, batches: int = 10) -> DataFrame:
+    """Build the stored daily summary by merging the ledger in ``batches`` id ranges.
+
+    Ranges split the span of ``transaction_id`` into equal parts; each is
+    merged under its bounds as batch key, so a range applied twice counts once.
+    Rows without an id form one more batch. Returns the stored table.
+    """
+    root = _root(spark, root, "daily-merge")
+    tx = read_ledger(spark, data_dir)
+    for key, lo, hi in id_ranges(tx, batches):
+        rows = tx.where(F.col("transaction_id").isNull()) if lo is None else tx.where(
+            F.col("transaction_id").between(lo, hi)
+        )
+        incremental.merge_daily_batch(spark, rows, root, key)
+    stored = incremental.current_daily_summary(spark, root)
+    return stored if stored is not None else summaries.daily_summary(tx.limit(0))
+
+
+def id_ranges(tx: DataFrame, batches: int) -> list[tuple[str, int | None, int | None]]:
+    """``batches`` equal, contiguous ranges covering the ledger's ids, as (key, lo, hi).
+
+    A last range without bounds stands for rows with no id, if any.
+    """
+    lo, hi, missing = tx.agg(
+        F.min("transaction_id"), F.max("transaction_id"), F.count(F.when(F.col("transaction_id").isNull(), 1))
+    ).first()
+    ranges: list[tuple[str, int | None, int | None]] = []
+    if lo is not None:
+        step = -(-(hi - lo + 1) // batches)
+        for start in range(lo, hi + 1, step):
+            end = min(start + step - 1, hi)
+            ranges.append((f"transaction_id:{start}-{end}", start, end))
+    if missing:
+        ranges.append(("transaction_id:null", None, None))
+    return ranges
+
+
 # Stored tables and exports.
 
 
