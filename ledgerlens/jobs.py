@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ledgerlens.operators import directory, investigate, kpis, networks, quality, summaries, typologies
+from ledgerlens.operators import directory, investigate, kpis, models, networks, quality, summaries, typologies
 from ledgerlens.plans import incremental, reporting, store
 from ledgerlens.session import fresh_dir
 from ledgerlens.sources import feed as feed_ops
@@ -268,6 +268,17 @@ def distance_to_flagged(spark: SparkSession, data_dir: str, max_hops: int = 4) -
     return networks.distance_to_flagged(read_ledger(spark, data_dir), max_hops)
 
 
+# Learned scores.
+
+
+def transfer_laundering_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    return models.transfer_laundering_scores(read_ledger(spark, data_dir))
+
+
+def account_laundering_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    return models.unflagged_account_ranking(read_ledger(spark, data_dir))
+
+
 # Bank directory.
 
 
