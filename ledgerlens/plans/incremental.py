@@ -99,7 +99,7 @@ def stage_new_files(spark: SparkSession, feed: DataFrame, root: str) -> tuple[st
     Nothing is visible to readers until the run is committed.
     """
     log = loaded_files(spark, root).select("file_name")
-    fresh = feed.join(log, "file_name", "left_anti")
+    fresh = feed_ops.spread_lines(feed).join(log, "file_name", "left_anti")
     firsts = fresh.groupBy("file_name").agg(F.min("arrived_at").alias("arrived_at"))
     run_id = _new_run_id()
     run_files = f"{root}/runs/{run_id}/files"

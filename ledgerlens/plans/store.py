@@ -107,7 +107,7 @@ def ingest_to_tables(spark: SparkSession, feed: DataFrame, root: str) -> tuple[D
     The checked lines are written once to a staging folder first, so the
     two outputs are cut from one parse of the feed and do not recompute it.
     """
-    checked = feed_ops.checked_first_lines(feed)
+    checked = feed_ops.checked_first_lines(feed_ops.spread_lines(feed))
     write_table(checked, f"{root}/_checked")
     checked = spark.read.parquet(f"{root}/_checked")
     write_table(feed_ops.ledger_from_checked(checked), f"{root}/ledger")
