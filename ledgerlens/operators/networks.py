@@ -95,11 +95,16 @@ def _small_star(edges: DataFrame) -> DataFrame:
 
 
 def _is_star_forest(edges: DataFrame) -> bool:
-    """True when every node has at most one link and every link ends at a root."""
-    if not edges.groupBy("u").count().where(F.col("count") > 1).isEmpty():
-        return False
-    sources = edges.select(F.col("u").alias("v"))
-    return edges.join(sources, "v", "left_semi").isEmpty()
+    """True when every node has at most one link and every link ends at a root.
+
+    One aggregation over both ends: no node may start two links, and no
+    node may both start and end one.
+    """
+    ends = edges.select(F.col("u").alias("node"), F.lit(1).alias("starts"), F.lit(0).alias("ends")).unionByName(
+        edges.select(F.col("v").alias("node"), F.lit(0).alias("starts"), F.lit(1).alias("ends"))
+    )
+    per_node = ends.groupBy("node").agg(F.sum("starts").alias("starts"), F.sum("ends").alias("ends"))
+    return per_node.where((F.col("starts") > 1) | ((F.col("starts") > 0) & (F.col("ends") > 0))).isEmpty()
 
 
 def component_labels(links: DataFrame, nodes: DataFrame) -> DataFrame:
