@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ledgerlens.operators import directory, investigate, kpis, models, networks, quality, summaries, typologies
+from ledgerlens.operators import directory, investigate, kpis, models, networks, quality, summaries, typologies, velocity
 from ledgerlens.plans import incremental, reporting, store
 from ledgerlens.session import fresh_dir
 from ledgerlens.sources import feed as feed_ops
@@ -200,6 +200,10 @@ def typology_account_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return typologies.typology_account_summary(read_ledger(spark, data_dir))
 
 
+def sender_velocity(spark: SparkSession, data_dir: str, min_transfers: int = velocity.MIN_TRANSFERS) -> DataFrame:
+    return velocity.sender_velocity(read_ledger(spark, data_dir), min_transfers)
+
+
 # Investigations.
 
 
