@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from ledgerlens.functions.exact_sql import pct_sql
 from ledgerlens.functions.measures import pct
 from ledgerlens.functions.text import strip_bank_zeros, strip_space, value_form
+from ledgerlens.session import fresh_dir
 from ledgerlens.sources.tables import LEDGER_COLUMNS
 
 # Every ledger column but the load number: rows equal in all of them are copies.
@@ -112,16 +113,19 @@ def late_ledger_rows(tx: DataFrame, rows_per_bucket: int = 2_000_000) -> DataFra
     )
 
 
-def normalized_ledger(tx: DataFrame) -> DataFrame:
+def normalized_ledger(tx: DataFrame, variants: DataFrame | None = None) -> DataFrame:
     """One row per distinct transfer (least id kept), with ids and labels cleaned.
 
     Copies agree in every column but the id, so keeping the least id of each
     group is a single aggregation. Bank ids lose white space and zero padding,
     accounts lose white space, and category spellings map to their canonical
-    form through the (small) variants table.
+    form through the (small) variants table. Pass ``variants`` already
+    stored to have the ledger's category columns scanned once for it rather
+    than once per column mapped.
     """
     kept = tx.groupBy(*TRANSFER_COLUMNS).agg(F.min("transaction_id").alias("transaction_id"))
-    variants = value_variants(tx)
+    if variants is None:
+        variants = value_variants(tx)
     out = kept
     for c in CATEGORY_COLUMNS:
         v = variants.where(F.col("column_name") == c).select(
@@ -145,8 +149,14 @@ def normalized_ledger(tx: DataFrame) -> DataFrame:
 
 
 def write_normalized_ledger(spark: SparkSession, tx: DataFrame, path: str) -> DataFrame:
-    """Write the cleaned ledger to ``path``, replacing it whole, and read it back."""
-    normalized_ledger(tx).write.mode("overwrite").parquet(path)
+    """Write the cleaned ledger to ``path``, replacing it whole, and read it back.
+
+    The variants table is stored first in a new folder under the shared
+    folder, so the three category columns are mapped from one computation.
+    """
+    variants_path = fresh_dir(spark, "value-variants")
+    value_variants(tx).write.parquet(variants_path)
+    normalized_ledger(tx, spark.read.parquet(variants_path)).write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
 
