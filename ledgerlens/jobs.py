@@ -79,6 +79,10 @@ def currency_pair_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     return summaries.currency_pair_risk(read_ledger(spark, data_dir))
 
 
+def bank_pair_flows(spark: SparkSession, data_dir: str) -> DataFrame:
+    return summaries.bank_pair_flows(read_ledger(spark, data_dir))
+
+
 # KPIs.
 
 

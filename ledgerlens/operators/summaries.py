@@ -135,6 +135,37 @@ def bank_risk(tx: DataFrame) -> DataFrame:
     return _bank_risk(tx, lambda c: F.count_distinct(c).cast("bigint"))
 
 
+def bank_pair_flows(tx: DataFrame) -> DataFrame:
+    """Per (sending bank, receiving bank): transfers, flagged share, volumes, senders.
+
+    Correspondent-bank view: where flagged money crosses from one bank to
+    another, and how much stays inside one bank. Banks are compared
+    verbatim and a missing bank forms a group of its own.
+    """
+    flag = is_flagged()
+    return (
+        tx.groupBy("from_bank", "to_bank")
+        .agg(
+            rows().alias("transfers"),
+            count_where(flag).alias("flagged_transfers"),
+            money_sum("amount_paid").alias("volume_usd"),
+            money_sum_where(flag, "amount_paid").alias("flagged_volume_usd"),
+            F.count_distinct("from_account").cast("bigint").alias("sending_accounts"),
+        )
+        .select(
+            "from_bank",
+            "to_bank",
+            "transfers",
+            "flagged_transfers",
+            pct("flagged_transfers", "transfers", 4).alias("laundering_rate_pct"),
+            "volume_usd",
+            "flagged_volume_usd",
+            "sending_accounts",
+            F.coalesce(F.col("from_bank") == F.col("to_bank"), F.lit(False)).alias("same_bank"),
+        )
+    )
+
+
 # Relative standard deviation asked of HyperLogLog++ distinct counts; at 1% the
 # estimate stays within 5% of the exact count far beyond three sigma.
 APPROX_RSD = 0.01
@@ -326,6 +357,19 @@ FROM ledger
 GROUP BY from_bank
 """
 
+BANK_PAIR_FLOWS_SQL = f"""
+SELECT from_bank, to_bank,
+       COUNT(*) AS transfers,
+       COUNT(*) FILTER (WHERE is_laundering) AS flagged_transfers,
+       {pct_sql("COUNT(*) FILTER (WHERE is_laundering)", "COUNT(*)", 4)} AS laundering_rate_pct,
+       SUM(amount_paid) AS volume_usd,
+       SUM(CASE WHEN is_laundering THEN amount_paid ELSE 0 END) AS flagged_volume_usd,
+       COUNT(DISTINCT from_account) AS sending_accounts,
+       COALESCE(from_bank = to_bank, false) AS same_bank
+FROM ledger
+GROUP BY from_bank, to_bank
+"""
+
 SENDER_RISK_SQL = f"""
 SELECT from_account AS account_id, from_bank AS bank,
        COUNT(*) AS total_txns,
