@@ -208,6 +208,10 @@ def sender_velocity(spark: SparkSession, data_dir: str, min_transfers: int = vel
     return velocity.sender_velocity(read_ledger(spark, data_dir), min_transfers)
 
 
+def dormant_reactivation(spark: SparkSession, data_dir: str, min_gap_days: int = velocity.MIN_GAP_DAYS) -> DataFrame:
+    return velocity.dormant_reactivation(read_ledger(spark, data_dir), min_gap_days)
+
+
 # Investigations.
 
 

@@ -1,4 +1,4 @@
-"""Rapid movement: senders that make many transfers within one hour.
+"""Rapid movement and reactivation: bursts within an hour, and dormant senders that wake up.
 
 Windows are one hour long and start every 15 minutes, aligned to the
 clock, so a burst that straddles an hour boundary is still caught whole in
@@ -10,7 +10,7 @@ rows per task. A second aggregation per sender picks the busiest window.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.measures import count_where, is_flagged, money_sum, rows
@@ -104,3 +104,78 @@ SELECT account_id, bank, window_start, window_start + INTERVAL 1 HOUR AS window_
 FROM ranked
 WHERE pos = 1 AND burst_windows > 0
 """
+
+
+# Dormant accounts that wake up.
+
+# A sender is dormant after this many days without sending.
+MIN_GAP_DAYS = 7
+
+# A payment of at least this amount counts as large on a reactivation day.
+LARGE_AMOUNT = 10000
+
+
+def sender_days(tx: DataFrame) -> DataFrame:
+    """One row per sender and day it sent anything: counts, flagged, volume, largest payment."""
+    sent = tx.where(F.col("from_account").isNotNull() & F.col("transaction_ts").isNotNull())
+    return sent.groupBy(
+        F.col("from_account").alias("account_id"),
+        F.col("from_bank").alias("bank"),
+        F.to_date("transaction_ts").alias("active_day"),
+    ).agg(
+        rows().alias("transfers"),
+        count_where(is_flagged()).alias("flagged_transfers"),
+        money_sum("amount_paid").alias("volume_usd"),
+        F.max("amount_paid").cast("decimal(38,2)").alias("largest_amount"),
+    )
+
+
+def dormant_reactivation(
+    tx: DataFrame, min_gap_days: int = MIN_GAP_DAYS, large_amount: int = LARGE_AMOUNT
+) -> DataFrame:
+    """Days on which a sender, silent for at least ``min_gap_days``, sends flagged or large payments.
+
+    The ledger is first cut to one row per sender and active day, so the
+    per-sender ordering that finds the previous active day holds at most one
+    row per calendar day, however many transfers a hot sender makes. The
+    first active day of a sender has no earlier day and is never reported.
+    """
+    days = sender_days(tx)
+    before = Window.partitionBy("account_id", "bank").orderBy("active_day")
+    with_prev = days.withColumn("previous_active_day", F.lag("active_day").over(before))
+    gap = F.datediff("active_day", "previous_active_day")
+    return with_prev.where(
+        (gap >= min_gap_days)
+        & ((F.col("flagged_transfers") > 0) | (F.col("largest_amount") >= F.lit(large_amount)))
+    ).select(
+        "account_id",
+        "bank",
+        "previous_active_day",
+        F.col("active_day").alias("reactivation_day"),
+        gap.cast("int").alias("gap_days"),
+        "transfers",
+        "flagged_transfers",
+        "volume_usd",
+        "largest_amount",
+    )
+
+
+# Reference SQL (DuckDB) over a view named ledger.
+DORMANT_REACTIVATION_SQL = f"""
+WITH d AS (
+  SELECT from_account AS account_id, from_bank AS bank, CAST(transaction_ts AS DATE) AS active_day,
+         COUNT(*) AS transfers, COUNT(*) FILTER (WHERE is_laundering) AS flagged_transfers,
+         CAST(SUM(amount_paid) AS DECIMAL(38,2)) AS volume_usd, MAX(amount_paid) AS largest_amount
+  FROM ledger
+  WHERE from_account IS NOT NULL AND transaction_ts IS NOT NULL
+  GROUP BY 1, 2, 3),
+p AS (
+  SELECT *, LAG(active_day) OVER (PARTITION BY account_id, bank ORDER BY active_day) AS previous_active_day
+  FROM d)
+SELECT account_id, bank, previous_active_day, active_day AS reactivation_day,
+       CAST(active_day - previous_active_day AS INTEGER) AS gap_days,
+       transfers, flagged_transfers, volume_usd, largest_amount
+FROM p
+WHERE active_day - previous_active_day >= {MIN_GAP_DAYS}
+  AND (flagged_transfers > 0 OR largest_amount >= {LARGE_AMOUNT})
+"""

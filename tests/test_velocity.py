@@ -89,3 +89,32 @@ def test_straddling_burst_found_whole(spark):
     assert got["A1"]["window_start"] == dt.datetime(2022, 9, 1, 9, 15)
     assert got["A1"]["burst_windows"] == 3
     assert "B1" in got and got["B1"]["receivers"] == 1
+
+
+def _day_row(i, day, sender, flagged=False, amount="100.00"):
+    ts = None if day is None else dt.datetime(2022, 9, 1, 12, 0) + dt.timedelta(days=day)
+    return (i, ts, sender[1], sender[0], "020", "R0", Decimal(amount), "Euro", Decimal(amount), "Euro", "ACH", flagged)
+
+
+def test_dormant_reactivation_gap_and_triggers(spark):
+    # Made-up senders: each line notes why the sender is or is not reported.
+    d1, d2, d3, d4 = ("D1", "010"), ("D2", "010"), ("D3", "010"), ("D4", None)
+    rows = [
+        _day_row(1, 0, d1),
+        _day_row(2, 7, d1, flagged=True),  # gap of exactly 7 days, flagged: reported
+        _day_row(3, 8, d1, amount="20000.00"),  # gap of 1 day: not reported
+        _day_row(4, 0, d2),
+        _day_row(5, 6, d2, flagged=True),  # gap of 6 days: not reported
+        _day_row(6, 0, d3),
+        _day_row(7, 10, d3),  # long gap but small and unflagged: not reported
+        _day_row(8, 10, d3, amount="10000.00"),  # same day, large: day reported once
+        _day_row(9, 3, d4, flagged=True),  # first active day: never reported
+        _day_row(10, None, d4, flagged=True),  # no time: ignored
+        _day_row(11, 12, d4, flagged=True),  # null bank still a sender: reported
+    ]
+    tx = spark.createDataFrame(rows, LEDGER_SCHEMA)
+    got = {
+        (r["account_id"], r["gap_days"], r["transfers"], r["flagged_transfers"])
+        for r in velocity.dormant_reactivation(tx).collect()
+    }
+    assert got == {("D1", 7, 1, 1), ("D3", 10, 2, 0), ("D4", 9, 1, 1)}
