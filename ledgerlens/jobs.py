@@ -276,6 +276,10 @@ def flagged_cycles(spark: SparkSession, data_dir: str) -> DataFrame:
     return networks.flagged_cycles(read_ledger(spark, data_dir))
 
 
+def case_network_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return networks.case_network_report(read_ledger(spark, data_dir), read_cases(spark, data_dir))
+
+
 def distance_to_flagged(spark: SparkSession, data_dir: str, max_hops: int = 4) -> DataFrame:
     return networks.distance_to_flagged(read_ledger(spark, data_dir), max_hops)
 

@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.text import strip_space
+from ledgerlens.operators.investigate import clean_cases, in_case_window
 from ledgerlens.session import shared_dir
 
 NODE_FIELDS = ("account_id", "bank")
@@ -347,3 +348,54 @@ def flagged_cycles(tx: DataFrame) -> DataFrame:
         .unionByName(_cycles_of(three, ["h", "a", "b"]))
         .unionByName(_cycles_of(four, ["h", "a", "b", "c"]))
     )
+
+
+# Case networks.
+
+
+def case_network_report(tx: DataFrame, cases: DataFrame) -> DataFrame:
+    """Per investigation request: the case account's flagged network and its activity in the case window.
+
+    The case account (account id and bank without surrounding white space)
+    is looked up among the networks of ``laundering_components``. Flagged
+    rows sent from any member of that network are counted when their day
+    falls inside the case's date window (no window counts every day). Rows
+    are first cut to one per (network, day), so a large network shared by
+    many cases joins the cases day by day, not row by row. An account in no
+    flagged network gets null network columns, size 0 and zero activity.
+    """
+    comp = _components(tx)
+    asked = clean_cases(cases).select(
+        "case_id",
+        node("case_account", "case_bank").alias("node"),
+        "window_start",
+        "window_end",
+    )
+    sent = linked_rows(tx).select(
+        node("from_account", "from_bank").alias("node"),
+        F.to_date("transaction_ts").alias("day"),
+        "amount_paid",
+    )
+    per_day = (
+        sent.join(comp.select("node", "root"), "node")
+        .groupBy("root", "day")
+        .agg(F.count(F.lit(1)).alias("_rows"), F.sum("amount_paid").alias("_volume"))
+    )
+    located = asked.join(comp, "node", "left")
+    activity = (
+        located.select("case_id", "root", "window_start", "window_end")
+        .join(per_day, "root")
+        .where(in_case_window(F.col("day"), F.col("window_start"), F.col("window_end")))
+        .groupBy("case_id")
+        .agg(F.sum("_rows").alias("_rows"), F.sum("_volume").alias("_volume"))
+    )
+    return located.join(activity, "case_id", "left").select(
+        F.col("case_id").cast("bigint").alias("case_id"),
+        F.col("node.account_id").alias("account_id"),
+        F.col("node.bank").alias("bank"),
+        F.col("root.account_id").alias("component_account"),
+        F.col("root.bank").alias("component_bank"),
+        F.coalesce(F.col("size"), F.lit(0)).cast("bigint").alias("component_size"),
+        F.coalesce(F.col("_rows"), F.lit(0)).cast("bigint").alias("flagged_transfers"),
+        F.coalesce(F.col("_volume"), F.lit(0)).cast("decimal(38,2)").alias("flagged_volume_usd"),
+    )

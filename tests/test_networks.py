@@ -189,3 +189,48 @@ def brute_cycles_sparse(links):
     for start in list(out_of):
         walk([start])
     return found
+
+
+def brute_case_report(rows, cases):
+    comps = {(a, b): ((ca, cb), size) for a, b, ca, cb, size in brute_components(rows)}
+    out = set()
+    for case_id, account, bank, start, end in cases:
+        key = (account.strip(), bank.strip())
+        root, size = comps.get(key, (None, 0))
+        count, volume = 0, Decimal("0.00")
+        if root is not None:
+            for r in rows:
+                src, dst = (r[3], r[2]), (r[5], r[4])
+                if None in src or None in dst or r[11] is not True:
+                    continue
+                if comps.get(src, (None,))[0] != root:
+                    continue
+                day = None if r[1] is None else r[1].date()
+                inside = (start is None and end is None) or (
+                    day is not None and start is not None and end is not None and start <= day <= end
+                )
+                if inside:
+                    count += 1
+                    volume += r[8]
+        out.add((case_id, key[0], key[1], root[0] if root else None, root[1] if root else None, size, count, volume))
+    return out
+
+
+def test_case_network_report_built(spark, built):
+    rows, tx = built
+    day = TS.date()
+    # Made-up investigation requests: padded ids, an open window, a window missing
+    # the transfers, and an account in no flagged network.
+    cases = [
+        (1, " XA ", "001 ", None, None),
+        (2, "XB", "001", day, day),
+        (3, "XC", "001", day + dt.timedelta(days=1), day + dt.timedelta(days=3)),
+        (4, "Q1", "004", None, None),
+        (5, "H0", "002", day - dt.timedelta(days=1), day),
+    ]
+    frame = spark.createDataFrame(
+        [(c[0], c[1], c[2], c[3], c[4], TS, "aml") for c in cases],
+        "case_id bigint, account_id string, bank string, window_start date, window_end date, opened_at timestamp_ntz, team string",
+    )
+    got = {tuple(r) for r in networks.case_network_report(tx, frame).collect()}
+    assert got == brute_case_report(rows, cases)
