@@ -295,6 +295,10 @@ def account_laundering_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return models.unflagged_account_ranking(read_ledger(spark, data_dir))
 
 
+def model_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+    return models.model_scorecard(read_ledger(spark, data_dir))
+
+
 # Bank directory.
 
 
