@@ -3,10 +3,11 @@
 Jaccard distance is a metric, so the join works by regions around pivots:
 
 - Documents with equal shingle sets are one node from the start.
-- Shingles are ordered from rare to common. Two similar documents share one of
-  the first few shingles of both. The least document with a shingle is the
-  pivot of all documents that have it among their first, so every similar pair
-  meets in a region.
+- Shingles are ordered from rare to common. Two similar documents share several
+  of the first shingles of both, and have similar numbers of shingles. The least
+  document with a shingle is the pivot of all documents that have it among
+  their first, so every similar pair meets in a region. Documents that share too
+  few first shingles with documents of their size are left out.
 - A region is split again around pivots of its own. A document goes to the
   region of its nearest pivot, and also to every other pivot whose distance is
   within twice the radius of the nearest; by the triangle inequality no pair
@@ -35,6 +36,8 @@ SHINGLE = 5
 # Documents link when they share at least this percentage of their common shingle set.
 PERCENT = 80
 RADIUS = 1 - PERCENT / 100
+# Percentage of a document's shingles that are looked up beyond the fewest that could find a similar one.
+EXTRA = 5
 # Common shingles told apart from the rest (this sets their order only), and how often a batch must hold one to report it.
 COMMON_SHINGLES = 50_000
 COMMON_IN_BATCH = 8
@@ -43,12 +46,18 @@ EXACT, BLOCK, COLUMNS = 400, 2_000, 4_096
 PIVOTS = 8
 
 
+def distinct(values: np.ndarray) -> np.ndarray:
+    """The sorted distinct values."""
+    values = np.sort(values)
+    return values[np.concatenate(([True], values[1:] != values[:-1]))] if len(values) else values
+
+
 def shingles(text: str) -> np.ndarray:
     """Sorted distinct hashes of a text's shingles; a text of fewer words is one shingle."""
     words = word_hashes(text.encode().lower())
     if 0 < len(words) < SHINGLE:
         return sequence_hashes(words, len(words)) + np.uint64(len(words))
-    return np.unique(sequence_hashes(words, SHINGLE))
+    return distinct(sequence_hashes(words, SHINGLE))
 
 
 def common_shingles(texts: DataFrame) -> np.ndarray:
@@ -56,12 +65,13 @@ def common_shingles(texts: DataFrame) -> np.ndarray:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found, times = np.unique(
-                np.concatenate([shingles(t.as_py()) for t in batch["text"]] or [np.zeros(0, np.uint64)]),
-                return_counts=True,
-            )
+            found = np.sort(np.concatenate([shingles(t.as_py()) for t in batch["text"]] or [np.zeros(0, np.uint64)]))
+            starts = np.flatnonzero(np.concatenate(([True], found[1:] != found[:-1])))[: len(found)]
+            times = np.diff(starts, append=len(found))
             often = times >= COMMON_IN_BATCH
-            yield pa.record_batch([pa.array(found[often].view(np.int64)), pa.array(times[often])], ["shingle", "n"])
+            yield pa.record_batch(
+                [pa.array(found[starts[often]].view(np.int64)), pa.array(times[often])], ["shingle", "n"]
+            )
 
     counted = texts.select("text").mapInArrow(count, "shingle long, n long")
     total = counted.groupBy("shingle").agg(F.sum("n").alias("n"))
@@ -78,7 +88,7 @@ def shingle_sets(texts: DataFrame, common: np.ndarray) -> DataFrame:
 
     def first(found: np.ndarray) -> np.ndarray:
         names, ranks = shared.value
-        n = len(found) - (PERCENT * len(found) + 99) // 100 + 1
+        n = len(found) - (PERCENT * len(found) + 99) // 100 + 1 + EXTRA * len(found) // 100
         if not len(names) or not len(found):
             return found[:n]
         at = np.minimum(np.searchsorted(names, found), len(names) - 1)
@@ -222,21 +232,37 @@ def region_links(placed: DataFrame) -> DataFrame:
     return sets.repartition("region").sortWithinPartitions("region").mapInArrow(link, "src long, dst long")
 
 
+def with_similar_size(rows: DataFrame, key: str) -> DataFrame:
+    """Rows for which another row with the same key has a similar number of shingles."""
+    ordered = Window.partitionBy(key).orderBy("n_shingles")
+    below, above = F.lag("n_shingles").over(ordered), F.lead("n_shingles").over(ordered)
+    close = (100 * F.col("below") >= PERCENT * F.col("n_shingles")) | (
+        100 * F.col("n_shingles") >= PERCENT * F.col("above")
+    )
+    return rows.withColumns({"below": below, "above": above}).where(close).drop("below", "above")
+
+
 def region_keys(nodes: DataFrame) -> DataFrame:
-    """``doc_id`` and ``regions`` of every document that shares a first shingle with another one.
+    """``doc_id`` and ``regions`` of every document that may have a similar one.
 
     A region of more than ``BLOCK`` documents is dealt out in blocks: each
     document goes with its own block to every pair of blocks.
     """
-    same = Window.partitionBy("shingle")
-    met = (
-        nodes.select("doc_id", F.explode("first").alias("shingle"))
-        .withColumns({"pivot": F.min("doc_id").over(same), "last": F.max("doc_id").over(same)})
-        .where("pivot < last")
-        .select("pivot", "doc_id")
-        .distinct()
+    listed = nodes.select("doc_id", "n_shingles", F.explode("first").alias("shingle"))
+    shared = with_similar_size(listed, "shingle").withColumn(
+        "pivot", F.min("doc_id").over(Window.partitionBy("shingle"))
+    )
+    # A similar document has at least PERCENT of the shingles, and so at least that share of EXTRA in common.
+    enough = 1 + F.floor(F.col("n_shingles") * (EXTRA * PERCENT) / 10_000)
+    near = (
+        shared.groupBy("doc_id", "n_shingles", "pivot")
+        .agg(F.count(F.lit(1)).alias("n"))
+        .groupBy("doc_id", "n_shingles")
+        .agg(F.sum("n").alias("n"), F.collect_list("pivot").alias("pivots"))
+        .where(F.col("n") >= enough)
+        .select("doc_id", "n_shingles", F.explode("pivots").alias("pivot"))
     )
-    met = stored(met, "near-copy-regions")
+    met = stored(with_similar_size(near, "pivot"), "near-copy-regions")
     sizes = met.groupBy("pivot").agg(F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("blocks"))
     own = F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int")
     others = F.transform(F.sequence(F.lit(0), F.col("blocks") - 1), lambda b: F.concat_ws(

@@ -11,12 +11,9 @@ from collections.abc import Iterator
 
 import numpy as np
 
-BLANKS = b" \t\n\x0b\x0c\r"
 BLOCK = 1 << 20
 
 _BASE = 0x9E3779B97F4A7C15
-_letters = np.random.Generator(np.random.PCG64(1)).integers(1, 1 << 63, 256, dtype=np.uint64)
-_blank = np.isin(np.arange(256), list(BLANKS))
 
 
 def _powers(base: int, n: int) -> np.ndarray:
@@ -31,9 +28,12 @@ _down = _powers(pow(_BASE, -1, 1 << 64), BLOCK + 1)
 
 def mixed(values: np.ndarray) -> np.ndarray:
     """A one-to-one scrambling of 64-bit numbers."""
-    values = (values ^ (values >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
-    values = (values ^ (values >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
-    return values ^ (values >> np.uint64(31))
+    values = values ^ (values >> np.uint64(30))
+    values *= np.uint64(0xBF58476D1CE4E5B9)
+    values ^= values >> np.uint64(27)
+    values *= np.uint64(0x94D049BB133111EB)
+    values ^= values >> np.uint64(31)
+    return values
 
 
 def _blocks(data: bytes) -> Iterator[bytes]:
@@ -59,11 +59,13 @@ def word_hashes(data: bytes) -> np.ndarray:
             _powers(_BASE, len(codes) + 1),
             _powers(pow(_BASE, -1, 1 << 64), len(codes) + 1),
         )
-        edges = np.flatnonzero(np.diff(np.concatenate(([True], _blank[codes], [True]))))
+        inside = np.zeros(len(codes) + 2, bool)
+        np.logical_and(codes != 32, codes - np.uint8(9) > 4, out=inside[1:-1])
+        edges = np.flatnonzero(inside[1:] != inside[:-1])
         sums = np.zeros(len(codes) + 1, np.uint64)
-        np.cumsum(_letters[codes] * up[: len(codes)], out=sums[1:])
+        np.cumsum(codes * up[: len(codes)], out=sums[1:])
         starts, ends = edges[::2], edges[1::2]
-        found.append(mixed((sums[ends] - sums[starts]) * down[starts] + (ends - starts).astype(np.uint64)))
+        found.append(mixed((sums[ends] - sums[starts]) * down[starts] + (ends - starts).view(np.uint64)))
     return np.concatenate(found)
 
 
@@ -74,5 +76,6 @@ def sequence_hashes(words: np.ndarray, length: int) -> np.ndarray:
         return np.zeros(0, np.uint64)
     total = np.zeros(n, np.uint64)
     for k in range(length):
-        total = total * np.uint64(_BASE) + words[k : k + n]
+        total *= np.uint64(_BASE)
+        total += words[k : k + n]
     return mixed(total)
