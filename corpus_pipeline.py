@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.llm.common import read_documents, stored
+from ledgerlens.llm.common import broadcast_if_small, read_documents, stored
 from ledgerlens.llm.decontamination import benchmark_leaks
 from ledgerlens.llm.jobs import END_OF_DOCUMENT, word_tokenizer
 from ledgerlens.llm.language_id import UNKNOWN, predicted_language, train_on
@@ -36,16 +36,19 @@ def without_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str)
     return cut.withColumn("n_chars", F.char_length("text").cast("long")).select(*docs.columns)
 
 
+def without(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """``docs`` but for those whose ``doc_id`` is in ``ids``."""
+    return docs.join(broadcast_if_small(stored(ids, "dropped-documents")), "doc_id", "left_anti").select(*docs.columns)
+
+
 def one_of_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep the first document of each group of near copies."""
-    later = near_copies(docs).where("component_id < doc_id").select("doc_id")
-    return docs.join(later, "doc_id", "left_anti").select(*docs.columns)
+    return without(docs, near_copies(docs).where("component_id < doc_id").select("doc_id"))
 
 
 def without_benchmark_items(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that contain a benchmark item."""
-    leaks = benchmark_leaks(docs, spark.read.parquet(table_path(data_dir, "benchmark"))).select("doc_id")
-    return docs.join(leaks, "doc_id", "left_anti").select(*docs.columns)
+    return without(docs, benchmark_leaks(docs, spark.read.parquet(table_path(data_dir, "benchmark"))).select("doc_id"))
 
 
 def packed(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

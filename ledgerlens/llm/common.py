@@ -28,3 +28,15 @@ def stored(df: DataFrame, label: str) -> DataFrame:
 def id_and_text(docs: DataFrame) -> DataFrame:
     """Only ``doc_id`` and ``text`` (a null text becomes the empty text)."""
     return docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+
+
+# Most rows of a narrow stored table that are sent to every executor for a join.
+BROADCAST_ROWS = 250_000
+
+
+def broadcast_if_small(table: DataFrame) -> DataFrame:
+    """A stored table, marked for a broadcast join only if it has few rows.
+
+    Spares the other side its shuffle; larger tables are joined by shuffling.
+    """
+    return F.broadcast(table) if table.count() <= BROADCAST_ROWS else table

@@ -21,7 +21,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerlens.llm.common import stored
+from ledgerlens.llm.common import broadcast_if_small, stored
 
 EDITS = 1
 # Shorter lines repeat for good reasons (headings, list items) and always stay.
@@ -150,8 +150,8 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     copies = keyed.join(distinct.select("place"), "place", "left_anti").select("place")
 
     listed = distinct.select("place", F.posexplode("keys").alias("at", "key")).withColumn("full", F.col("at") < 2)
-    met = _counted(listed).select("place.*").distinct()
-    rows = lines.join(met, ["doc_id", "line_no"]).select(
+    met = stored(_counted(listed).select("place.*").distinct(), "lines-to-compare")
+    rows = lines.join(broadcast_if_small(met), ["doc_id", "line_no"]).select(
         place.alias("place"), "line", F.explode(frames("line")).alias("frame")
     )
     rows = stored(_counted(rows.select("place", "line", "frame.*")), "line-groups")
@@ -185,12 +185,14 @@ def dedup_lines(docs: DataFrame) -> DataFrame:
     the lines taken out, from 0; empty if none). A null text stays null.
     """
     removed = removed_lines(docs).select(F.col("doc_id").alias("_doc_id"), F.col("removed").alias("_removed"))
+    removed = broadcast_if_small(stored(removed, "removed-lines"))
     lines = F.split("text", "\n")
     kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col("_removed"))
     text = F.array_join(F.transform(kept, lambda i: F.get(lines, i)), "\n")
     joined = docs.join(removed, F.col("doc_id") == F.col("_doc_id"), "left")
-    return joined.select(
-        *(F.when(F.col("_removed").isNull(), F.col(c)).otherwise(text).alias(c) if c == "text" else F.col(c) for c in docs.columns if c not in ("n_lines", "removed")),
-        F.coalesce(F.size(lines), F.lit(0)).alias("n_lines"),
+    cut = joined.withColumn("n_lines", F.coalesce(F.size(lines), F.lit(0))).withColumn("text", F.when(F.col("_removed").isNull(), F.col("text")).otherwise(text))
+    return cut.select(
+        *(c for c in docs.columns if c not in ("n_lines", "removed")),
+        "n_lines",
         F.coalesce("_removed", F.array().cast("array<int>")).alias("removed"),
     )

@@ -28,7 +28,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerlens.llm.common import id_and_text, stored
+from ledgerlens.llm.common import broadcast_if_small, id_and_text, stored
 from ledgerlens.llm.words import mixed, sequence_hashes, word_hashes
 from ledgerlens.operators.networks import component_labels
 
@@ -254,13 +254,14 @@ def region_keys(nodes: DataFrame) -> DataFrame:
     )
     # A similar document has at least PERCENT of the shingles, and so at least that share of EXTRA in common.
     enough = 1 + F.floor(F.col("n_shingles") * (EXTRA * PERCENT) / 10_000)
+    # Its least shared pivots can be left out, as long as that drops under half of them.
+    mine = Window.partitionBy("doc_id")
     near = (
         shared.groupBy("doc_id", "n_shingles", "pivot")
         .agg(F.count(F.lit(1)).alias("n"))
-        .groupBy("doc_id", "n_shingles")
-        .agg(F.sum("n").alias("n"), F.collect_list("pivot").alias("pivots"))
-        .where(F.col("n") >= enough)
-        .select("doc_id", "n_shingles", F.explode("pivots").alias("pivot"))
+        .withColumns({"all": F.sum("n").over(mine), "least": F.sum("n").over(mine.orderBy("n", "pivot"))})
+        .where((F.col("all") >= enough) & (2 * F.col("least") > enough - 1))
+        .select("doc_id", "n_shingles", "pivot")
     )
     met = stored(with_similar_size(near, "pivot"), "near-copy-regions")
     sizes = met.groupBy("pivot").agg(F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("blocks"))
@@ -290,7 +291,8 @@ def near_copies(docs: DataFrame) -> DataFrame:
     nodes = sets.where("n_shingles > 0 AND doc_id IS NOT NULL").groupBy(*key).agg(
         F.min_by("first", "doc_id").alias("first"), F.min("doc_id").alias("doc_id")
     )
-    links = region_links(texts.join(region_keys(nodes), "doc_id"))
+    regions = stored(region_keys(nodes), "near-copy-blocks")
+    links = region_links(texts.join(broadcast_if_small(regions), "doc_id"))
     copies = stored(nodes.select(*key, F.col("doc_id").alias("node")), "shingle-set-owners")
     labels = component_labels(links, copies.select("node"))
     owners = copies.join(labels, "node").select(*key, "root")
