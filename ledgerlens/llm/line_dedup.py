@@ -3,13 +3,14 @@
 Lines within one edit of each other agree in one of their two halves. Every
 distinct line is therefore listed under two keys: its text without the first
 half, and without the second. To meet lines one character longer, it is also
-listed as if it lacked a character. Lines that share a key are compared by a
-banded bit-parallel edit distance.
+listed as if it lacked a character. The half that was left out
+is split again in the same way, for the lines that still share a key, until it
+is a short gap. Then the gaps are compared by a banded bit-parallel edit
+distance.
 
-Where many lines share a key, they are not paired. The part in which they may
-differ is split again and again until few lines share a key, or until it is a
-single character: those lines differ in that character only, so all of them
-are linked. No step therefore grows with the square of a group.
+Where many lines share a key, they are not paired. Their gap is split on down
+to a single character: those lines differ in that character only, so all of
+them are linked. No step therefore grows with the square of a group.
 
 All steps are Spark SQL expressions, aggregations and joins.
 """
@@ -26,8 +27,10 @@ from ledgerlens.llm.common import broadcast_if_small, stored
 EDITS = 1
 # Shorter lines repeat for good reasons (headings, list items) and always stay.
 LEAST_CHARS = 30
-# Most lines under one key that are compared in pairs, and the parts that a larger group's gap is split into.
-MOST_PAIRED, PARTS = 32, 4
+# Lines are compared in pairs when at most so many share a key and their gap has at most so many characters.
+MOST_PAIRED, SHORT_GAP = 32, 16
+# Parts that a gap is split into otherwise.
+PARTS = 8
 
 
 def within_edits(a: Column, b: Column, most: int) -> Column:
@@ -67,7 +70,7 @@ def within_edits(a: Column, b: Column, most: int) -> Column:
     first = [F.lit(((1 << (e + 1)) - 1) << most).alias(f"r{e}") for e in range(most + 1)]
     shift = F.char_length(b) - F.char_length(a)
     return (F.abs(shift) <= most) & F.aggregate(
-        F.sequence(F.lit(0), F.char_length(a) - 1),
+        F.when(F.char_length(a) > 0, F.sequence(F.lit(0), F.char_length(a) - 1)).otherwise(F.array().cast("array<int>")),
         F.struct(left.alias("a"), right.alias("b"), *first),
         step,
         lambda state: F.call_function("getbit", state[f"r{most}"], F.greatest(shift + most, F.lit(0))) == 1,
@@ -85,27 +88,18 @@ def gap_key(line: str | Column, length: Column, low: Column, high: Column) -> Co
     return F.xxhash64(length, low, high, F.left(line, low), F.right(line, length - high))
 
 
-def frames(line: str) -> Column:
+def places(line: str) -> list[dict[str, Column]]:
     """The four places where a line is listed: ``key``, ``length``, ``low``, ``high`` and ``full``.
 
     ``full`` is false where the line stands as one that lacks a character.
     """
-    n = F.char_length(line)
-
-    def places(length: Column, full: bool) -> list[Column]:
+    found = []
+    for length, full in ((F.char_length(line), True), (F.char_length(line) + 1, False)):
         half = F.floor(length / 2).cast("int")
-        return [
-            F.struct(
-                gap_key(F.col(line), length, low, high).alias("key"),
-                length.alias("length"),
-                low.alias("low"),
-                high.alias("high"),
-                F.lit(full).alias("full"),
-            )
-            for low, high in ((F.lit(0), half), (half, length))
-        ]
-
-    return F.array(*places(n, True), *places(n + 1, False))
+        for low, high in ((F.lit(0), half), (half, length)):
+            key = gap_key(F.col(line), length, low, high)
+            found.append({"key": key, "length": length, "low": low, "high": high, "full": F.lit(full)})
+    return found
 
 
 def _counted(rows: DataFrame) -> DataFrame:
@@ -119,7 +113,11 @@ def _later_in_pairs(rows: DataFrame) -> DataFrame:
     """Lines of small groups that are within the edits of an earlier line."""
     a, b = rows.alias("a"), rows.alias("b")
     pairs = a.join(b, F.col("a.key") == F.col("b.key")).where("(a.full OR b.full) AND a.place < b.place")
-    return pairs.where(within_edits(F.col("a.line"), F.col("b.line"), EDITS)).select("b.place")
+    gaps = [
+        F.substring(F.col(f"{x}.line"), F.col(f"{x}.low") + 1, F.char_length(f"{x}.line") - F.col(f"{x}.length") + F.col(f"{x}.high") - F.col(f"{x}.low"))
+        for x in ("a", "b")
+    ]
+    return pairs.where(within_edits(*gaps, EDITS)).select("b.place")
 
 
 def _later_in_clique(rows: DataFrame) -> DataFrame:
@@ -142,7 +140,7 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
         place.alias("place"),
         F.xxhash64("line").alias("h"),
         F.xxhash64(F.lit(1), "line").alias("g"),
-        F.transform(frames("line"), lambda f: f["key"]).alias("keys"),
+        F.array(*(p["key"] for p in places("line"))).alias("keys"),
     )
     keyed = stored(keyed, "line-keys")
     distinct = keyed.groupBy("h", "g").agg(F.min(F.struct("place", "keys")).alias("first")).select("first.*")
@@ -151,20 +149,22 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
 
     listed = distinct.select("place", F.posexplode("keys").alias("at", "key")).withColumn("full", F.col("at") < 2)
     met = stored(_counted(listed).select("place.*").distinct(), "lines-to-compare")
+    listings = F.array(*(F.struct(*(c.alias(name) for name, c in p.items())) for p in places("line")))
     rows = lines.join(broadcast_if_small(met), ["doc_id", "line_no"]).select(
-        place.alias("place"), "line", F.explode(frames("line")).alias("frame")
+        place.alias("place"), "line", F.explode(listings).alias("listed")
     )
-    rows = stored(_counted(rows.select("place", "line", "frame.*")), "line-groups")
+    rows = stored(_counted(rows.select("place", "line", "listed.*")), "line-groups")
     later = [copies]
     while True:
-        small = F.col("together") <= MOST_PAIRED
-        later.append(_later_in_pairs(rows.where(small)))
-        later.append(_later_in_clique(rows.where(~small & (F.col("high") - F.col("low") <= 1))))
-        large = rows.where(~small & (F.col("high") - F.col("low") > 1))
-        if large.isEmpty():
+        gap = F.col("high") - F.col("low")
+        paired = (F.col("together") <= MOST_PAIRED) & (gap <= SHORT_GAP)
+        later.append(_later_in_pairs(rows.where(paired)))
+        later.append(_later_in_clique(rows.where(~paired & (gap <= 1))))
+        wide = rows.where(~paired & (gap > 1))
+        if wide.isEmpty():
             break
-        width = F.ceil((F.col("high") - F.col("low")) / PARTS).cast("int")
-        split = large.select(
+        width = F.ceil(gap / PARTS).cast("int")
+        split = wide.select(
             "place", "line", "length", "full", "high", width.alias("width"),
             F.explode(F.sequence(F.col("low"), F.col("high") - 1, width)).alias("low"),
         ).withColumn("high", F.least(F.col("low") + F.col("width"), "high"))
