@@ -15,11 +15,13 @@ from pyspark.sql import functions as F
 from ledgerlens.llm.common import read_documents
 from ledgerlens.llm.decontamination import benchmark_leaks
 from ledgerlens.llm.language_id import identify_languages
+from ledgerlens.llm.language_model import score_documents
 from ledgerlens.llm.license_scan import scan_licenses
 from ledgerlens.llm.line_dedup import dedup_lines
 from ledgerlens.llm.near_copies import near_copies
 from ledgerlens.llm.packing import ID_BYTES, pack_documents
 from ledgerlens.llm.quality_rules import quality_rules
+from ledgerlens.llm.repeated_passages import remove_repeated_passages
 from ledgerlens.llm.transducer import token_counts
 from ledgerlens.session import table_path
 
@@ -72,6 +74,17 @@ def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words of every document that repeat an earlier passage, and a digest of the other words."""
+    cut = remove_repeated_passages(read_documents(spark, data_dir))
+    return cut.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def document_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Masked pseudo-likelihood of every document."""
+    return score_documents(read_documents(spark, data_dir))
+
+
 def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Licence notices found in the documents."""
     return scan_licenses(read_documents(spark, data_dir))
