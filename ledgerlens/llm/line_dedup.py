@@ -185,7 +185,7 @@ def dedup_lines(docs: DataFrame) -> DataFrame:
     the lines taken out, from 0; empty if none). A null text stays null.
     """
     removed = removed_lines(docs).select(F.col("doc_id").alias("_doc_id"), F.col("removed").alias("_removed"))
-    removed = broadcast_if_small(stored(removed, "removed-lines"))
+    removed = broadcast_if_small(stored(removed, "removed-lines"), "_removed")
     lines = F.split("text", "\n")
     kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col("_removed"))
     text = F.array_join(F.transform(kept, lambda i: F.get(lines, i)), "\n")

@@ -292,7 +292,7 @@ def near_copies(docs: DataFrame) -> DataFrame:
         F.min_by("first", "doc_id").alias("first"), F.min("doc_id").alias("doc_id")
     )
     regions = stored(region_keys(nodes), "near-copy-blocks")
-    links = region_links(texts.join(broadcast_if_small(regions), "doc_id"))
+    links = region_links(texts.join(broadcast_if_small(regions, "regions"), "doc_id"))
     copies = stored(nodes.select(*key, F.col("doc_id").alias("node")), "shingle-set-owners")
     labels = component_labels(links, copies.select("node"))
     owners = copies.join(labels, "node").select(*key, "root")

@@ -15,6 +15,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
@@ -27,6 +28,8 @@ ID_BYTES = 4
 # Most distinct words whose ids a Python worker remembers, and output rows per batch.
 MAX_WORDS = 300_000
 ROWS_PER_BATCH = 2_000
+# Texts whose new words are encoded together.
+TEXTS_AT_ONCE = 500
 
 PIECES = pa.schema(
     [("doc_id", pa.int64()), ("start", pa.int64()), ("ids", pa.binary()), ("doc_tokens", pa.int64())]
@@ -35,25 +38,44 @@ PIECES = pa.schema(
 
 
 class WordEncoder:
-    """Token ids of whole texts as little-endian 32-bit numbers, encoded word by word.
+    """Token ids of whole texts as little-endian 32-bit numbers, each distinct word encoded once.
 
     Right for tokenizers that drop white space and never join text across it.
     """
 
+    # Stands between words that are encoded together; as a word of its own it always has the same ids.
+    MARK = b"\0"
+
     def __init__(self, tokenizer_json: str):
         self.library = Tokenizer.from_str(tokenizer_json)
         self.words: dict[bytes, bytes] = {}
+        self.mark = self.ids(self.MARK)
+
+    def ids(self, text: bytes) -> bytes:
+        (code,) = self.library.encode_batch_fast([text.decode()], add_special_tokens=False)
+        return np.array(code.ids, "<u4").tobytes()
+
+    def learn(self, words: list[bytes]) -> None:
+        """Encode and remember new words, all at once but for the few that hold the mark."""
+        plain = [w for w in words if self.MARK not in w]
+        codes = np.frombuffer(self.ids((b" " + self.MARK + b" ").join(plain)), "<u4")
+        ends = np.append(np.flatnonzero(codes == np.frombuffer(self.mark, "<u4")[0]), len(codes))
+        data, start = codes.tobytes(), 0
+        for word, end in zip(plain, (ends * ID_BYTES).tolist()):
+            self.words[word] = data[start:end]
+            start = end + ID_BYTES
+        for word in set(words).difference(plain):
+            self.words[word] = self.ids(word)
 
     def encode(self, texts: list[str]) -> Iterator[bytes]:
-        if len(self.words) > MAX_WORDS:
-            self.words.clear()
-        for text in texts:
-            parts = text.encode().split()  # bytes split at ASCII white space only
-            new = list({*parts} - self.words.keys())
-            codes = self.library.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)
-            for word, code in zip(new, codes):
-                self.words[word] = b"".join(i.to_bytes(ID_BYTES, "little") for i in code.ids)
-            yield b"".join(map(self.words.__getitem__, parts))
+        for start in range(0, len(texts), TEXTS_AT_ONCE):
+            if len(self.words) > MAX_WORDS:
+                self.words.clear()
+            split = [text.encode().split() for text in texts[start : start + TEXTS_AT_ONCE]]  # at ASCII white space only
+            if new := [w for w in set().union(*split) if w not in self.words]:
+                self.learn(new)
+            for parts in split:
+                yield b"".join(map(self.words.__getitem__, parts))
 
 
 class Packer:

@@ -93,8 +93,8 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     by single spaces). A null text has no words; ids are expected to be unique.
     """
     texts = id_and_text(docs.where(F.col("doc_id").isNotNull())).select(F.col("doc_id").cast("long"), "text")
-    spans = broadcast_if_small(stored(repeated_anchors(texts), "repeated-anchors"))
-    later = broadcast_if_small(stored(later_windows(texts.join(spans, "doc_id")), "later-windows"))
+    spans = broadcast_if_small(stored(repeated_anchors(texts), "repeated-anchors"), "spans")
+    later = broadcast_if_small(stored(later_windows(texts.join(spans, "doc_id")), "later-windows"), "later")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
