@@ -67,6 +67,7 @@ def summary_row_counts(spark: SparkSession, root: str) -> DataFrame:
 
 # CSV layout for the reporting tool: UTF-8, one header line, RFC 4180 quoting
 # (quotes doubled), empty fields for nulls, ISO dates and second-precision times.
+# White space at the edges of a value is part of it and is written and read as it is.
 CSV_OPTIONS = {
     "header": "true",
     "encoding": "UTF-8",
@@ -74,6 +75,8 @@ CSV_OPTIONS = {
     "escape": '"',
     "nullValue": "",
     "emptyValue": '""',
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
     "dateFormat": "yyyy-MM-dd",
     "timestampFormat": "yyyy-MM-dd HH:mm:ss",
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss",
