@@ -66,9 +66,9 @@ class LanguageModel:
         return self.languages[best], float(chances[best])
 
 
-def fit_weights(rows: np.ndarray, labels: np.ndarray, n_labels: int) -> np.ndarray:
-    """Multinomial logistic regression by FTRL-proximal steps over single rows."""
-    lead = np.zeros((rows.shape[1], n_labels))
+def fit_weights(rows: list[tuple[np.ndarray, np.ndarray]], labels: list[int], n_labels: int) -> np.ndarray:
+    """Multinomial logistic regression by FTRL-proximal steps over single sparse rows (places, values)."""
+    lead = np.zeros((BUCKETS + 1, n_labels))
     squares = np.zeros_like(lead)
 
     def current(at: np.ndarray | slice) -> np.ndarray:
@@ -78,11 +78,11 @@ def fit_weights(rows: np.ndarray, labels: np.ndarray, n_labels: int) -> np.ndarr
     order = np.random.default_rng(7)
     for _ in range(EPOCHS):
         for i in order.permutation(len(rows)):
-            at = np.flatnonzero(rows[i])
+            at, values = rows[i]
             weights = current(at)
-            error = softmax(rows[i, at] @ weights)
+            error = softmax(values @ weights)
             error[labels[i]] -= 1
-            step = rows[i, at, None] * error
+            step = values[:, None] * error
             grown = squares[at] + step * step
             lead[at] += step - (np.sqrt(grown) - np.sqrt(squares[at])) / ALPHA * weights
             squares[at] = grown
@@ -99,12 +99,13 @@ def fit_language_model(texts: list[str], languages: list[str]) -> LanguageModel:
     for text in texts:
         found += ngram_counts(text) > 0
     model.idf = np.log((1 + len(texts)) / (1 + found)) + 1
-    rows = np.array([model.features(t) for t in texts], dtype=np.float32)
-    labels = np.array([names.index(name) for name in languages])
-    held = np.arange(len(texts)) % 5 == 4
-    model.weights = fit_weights(rows[~held], labels[~held], len(names))
-    if held.any():
-        scores, truth = rows[held] @ model.weights, labels[held]
+    rows = [(at := np.flatnonzero(row), row[at].astype(np.float32)) for row in map(model.features, texts)]
+    labels = [names.index(name) for name in languages]
+    trained = [i for i in range(len(texts)) if i % 5 != 4]
+    model.weights = fit_weights([rows[i] for i in trained], [labels[i] for i in trained], len(names))
+    if held := range(4, len(texts), 5):
+        scores = np.array([rows[i][1] @ model.weights[rows[i][0]] for i in held])
+        truth = np.array([labels[i] for i in held])
         tried = np.geomspace(0.05, 5, 60)
         loss = [-np.log(softmax(scores / t)[np.arange(len(truth)), truth] + 1e-12).mean() for t in tried]
         model.temperature = float(tried[int(np.argmin(loss))])
