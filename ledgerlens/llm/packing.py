@@ -26,10 +26,10 @@ from ledgerlens.llm.common import id_and_text
 
 ID_BYTES = 4
 # Most distinct words whose ids a Python worker remembers, and output rows per batch.
-MAX_WORDS = 300_000
-ROWS_PER_BATCH = 2_000
+MAX_WORDS = 150_000
+ROWS_PER_BATCH = 500
 # Texts whose new words are encoded together.
-TEXTS_AT_ONCE = 500
+TEXTS_AT_ONCE = 200
 
 PIECES = pa.schema(
     [("doc_id", pa.int64()), ("start", pa.int64()), ("ids", pa.binary()), ("doc_tokens", pa.int64())]
@@ -55,27 +55,31 @@ class WordEncoder:
         (code,) = self.library.encode_batch_fast([text.decode()], add_special_tokens=False)
         return np.array(code.ids, "<u4").tobytes()
 
-    def learn(self, words: list[bytes]) -> None:
-        """Encode and remember new words, all at once but for the few that hold the mark."""
+    def encode_words(self, words: list[bytes]) -> dict[bytes, bytes]:
+        """Ids of each word, encoded all at once but for the few that hold the mark."""
         plain = [w for w in words if self.MARK not in w]
         codes = np.frombuffer(self.ids((b" " + self.MARK + b" ").join(plain)), "<u4")
         ends = np.append(np.flatnonzero(codes == np.frombuffer(self.mark, "<u4")[0]), len(codes))
-        data, start = codes.tobytes(), 0
+        found, data, start = {}, codes.tobytes(), 0
         for word, end in zip(plain, (ends * ID_BYTES).tolist()):
-            self.words[word] = data[start:end]
+            found[word] = data[start:end]
             start = end + ID_BYTES
         for word in set(words).difference(plain):
-            self.words[word] = self.ids(word)
+            found[word] = self.ids(word)
+        return found
 
     def encode(self, texts: list[str]) -> Iterator[bytes]:
         for start in range(0, len(texts), TEXTS_AT_ONCE):
-            if len(self.words) > MAX_WORDS:
-                self.words.clear()
             split = [text.encode().split() for text in texts[start : start + TEXTS_AT_ONCE]]  # at ASCII white space only
-            if new := [w for w in set().union(*split) if w not in self.words]:
-                self.learn(new)
+            words = set().union(*split)
+            codes = {w: self.words[w] for w in words if w in self.words}
+            if new := [w for w in words if w not in codes]:
+                found = self.encode_words(new)
+                codes |= found
+                if len(self.words) < MAX_WORDS:
+                    self.words |= found
             for parts in split:
-                yield b"".join(map(self.words.__getitem__, parts))
+                yield b"".join(map(codes.__getitem__, parts))
 
 
 class Packer:
