@@ -23,13 +23,14 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from ledgerlens.llm.common import id_and_text
+from ledgerlens.llm.pieces import plain_pieces
 
 ID_BYTES = 4
 # Most distinct words whose ids a Python worker remembers, and output rows per batch.
-MAX_WORDS = 150_000
+MAX_WORDS = 250_000
 ROWS_PER_BATCH = 500
 # Texts whose new words are encoded together.
-TEXTS_AT_ONCE = 200
+TEXTS_AT_ONCE = 1000
 
 PIECES = pa.schema(
     [("doc_id", pa.int64()), ("start", pa.int64()), ("ids", pa.binary()), ("doc_tokens", pa.int64())]
@@ -40,46 +41,47 @@ PIECES = pa.schema(
 class WordEncoder:
     """Token ids of whole texts as little-endian 32-bit numbers, each distinct word encoded once.
 
-    Right for tokenizers that drop white space and never join text across it.
+    Right for word-end BPE tokenizers that drop white space and never join text across it.
     """
 
-    # Stands between words that are encoded together; as a word of its own it always has the same ids.
-    MARK = b"\0"
-
     def __init__(self, tokenizer_json: str):
         self.library = Tokenizer.from_str(tokenizer_json)
+        suffix = self.library.model.end_of_word_suffix
+        self.ends_piece = np.zeros(self.library.get_vocab_size(), bool)
+        self.ends_piece[[i for token, i in self.library.get_vocab().items() if token.endswith(suffix)]] = True
         self.words: dict[bytes, bytes] = {}
-        self.mark = self.ids(self.MARK)
 
-    def ids(self, text: bytes) -> bytes:
-        (code,) = self.library.encode_batch_fast([text.decode()], add_special_tokens=False)
-        return np.array(code.ids, "<u4").tobytes()
+    def ids(self, texts: list[str]) -> list[np.ndarray]:
+        codes = self.library.encode_batch_fast(texts, add_special_tokens=False)
+        return [np.array(code.ids, "<u4") for code in codes]
+
+    def encode_pieces(self, pieces: list[str]) -> dict[str, bytes]:
+        """Ids of each piece, encoded all at once and cut after the tokens that end a piece."""
+        (codes,) = self.ids([" ".join(pieces)])
+        ends = ((np.flatnonzero(self.ends_piece[codes]) + 1) * ID_BYTES).tolist()
+        data = codes.tobytes()
+        return {piece: data[start:end] for piece, start, end in zip(pieces, [0, *ends], ends)}
 
     def encode_words(self, words: list[bytes]) -> dict[bytes, bytes]:
-        """Ids of each word, encoded all at once but for the few that hold the mark."""
-        plain = [w for w in words if self.MARK not in w]
-        codes = np.frombuffer(self.ids((b" " + self.MARK + b" ").join(plain)), "<u4")
-        ends = np.append(np.flatnonzero(codes == np.frombuffer(self.mark, "<u4")[0]), len(codes))
-        found, data, start = {}, codes.tobytes(), 0
-        for word, end in zip(plain, (ends * ID_BYTES).tolist()):
-            found[word] = data[start:end]
-            start = end + ID_BYTES
-        for word in set(words).difference(plain):
-            found[word] = self.ids(word)
-        return found
+        """Ids of each word."""
+        split = {word: plain_pieces(word.decode()) for word in words}
+        pieces = self.encode_pieces(list({piece for parts in split.values() if parts for piece in parts}))
+        found = {word: b"".join(map(pieces.__getitem__, parts)) for word, parts in split.items() if parts}
+        others = [word for word, parts in split.items() if not parts]
+        return found | {w: codes.tobytes() for w, codes in zip(others, self.ids([w.decode() for w in others]))}
 
     def encode(self, texts: list[str]) -> Iterator[bytes]:
-        for start in range(0, len(texts), TEXTS_AT_ONCE):
-            split = [text.encode().split() for text in texts[start : start + TEXTS_AT_ONCE]]  # at ASCII white space only
-            words = set().union(*split)
-            codes = {w: self.words[w] for w in words if w in self.words}
-            if new := [w for w in words if w not in codes]:
-                found = self.encode_words(new)
-                codes |= found
-                if len(self.words) < MAX_WORDS:
-                    self.words |= found
-            for parts in split:
-                yield b"".join(map(codes.__getitem__, parts))
+        """Ids of each text. New words are encoded together, so give many texts at once."""
+        split = [text.encode().split() for text in texts]  # at ASCII white space only
+        words = set().union(*split)
+        codes = {w: self.words[w] for w in words if w in self.words}
+        if len(codes) < len(words):
+            found = self.encode_words([w for w in words if w not in codes])
+            codes |= found
+            if len(self.words) < MAX_WORDS:
+                self.words |= found
+        for parts in split:
+            yield b"".join(map(codes.__getitem__, parts))
 
 
 class Packer:
@@ -165,8 +167,8 @@ def pack_documents(
             rows, packer.rows = packer.rows, []
             return pa.record_batch([pa.array(c, f.type) for c, f in zip(zip(*rows), PIECES)], schema=PIECES)
 
-        for batch in batches:
-            for doc_id, ids in zip(batch["doc_id"].to_pylist(), encoder.encode(batch["text"].to_pylist())):
+        for part in (b.slice(i, TEXTS_AT_ONCE) for b in batches for i in range(0, len(b), TEXTS_AT_ONCE)):
+            for doc_id, ids in zip(part["doc_id"].to_pylist(), encoder.encode(part["text"].to_pylist())):
                 packer.add(doc_id, ids + end)
                 if len(packer.rows) >= ROWS_PER_BATCH:
                     yield ready()

@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from ledgerlens.llm.common import id_and_text
+from ledgerlens.llm.pieces import plain_pieces
 
 # Marks the end of a word inside token strings; it never occurs in byte-level text.
 WORD_END = ""
@@ -34,9 +35,6 @@ MAX_STATES = 150_000
 
 COUNTED = ["doc_id", "n_bytes", "n_tokens"]
 
-ASCII_PIECES = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-z]+|[0-9]|[^\sa-z0-9]+")
-
-
 class TokenTransducer:
     """Token counts of white-space-free text under a word-end BPE tokenizer file."""
 
@@ -59,6 +57,7 @@ class TokenTransducer:
         self.special = re.compile("(" + "|".join(special) + ")") if special else None
         self.fits: dict[tuple[str, str], bool] = {}
         self.chunks: dict[bytes, int] = {}
+        self.plain: dict[str, int] = {}
         self.restart()
 
     def restart(self) -> None:
@@ -131,13 +130,22 @@ class TokenTransducer:
             total += to[1]
         return total
 
+    def count_plain(self, piece: str) -> int:
+        """Tokens of one piece in Latin letters, remembered."""
+        count = self.plain.get(piece)
+        if count is None:
+            count = self.count_piece(piece if piece.isascii() else self.pieces(piece)[0][0])
+            if len(self.plain) < MAX_CHUNKS:
+                self.plain[piece] = count
+        return count
+
     def count_chunk(self, chunk: str) -> int:
         """Tokens of a text without ASCII white space."""
         if "<|" in chunk and self.special and self.special.search(chunk):
             parts = self.special.split(chunk)
             return len(parts) // 2 + sum(self.count_chunk(p) for p in parts[::2] if p)
-        if chunk.isascii() and chunk.isprintable():
-            return sum(map(self.count_piece, ASCII_PIECES.findall(chunk.lower())))
+        if plain := plain_pieces(chunk):
+            return sum(map(self.count_plain, plain))
         return sum(self.count_piece(p) for p, _ in self.pieces(self.normalize(chunk)))
 
     def count(self, text: str) -> int:

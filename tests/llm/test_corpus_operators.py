@@ -29,6 +29,7 @@ ODD_TEXTS = [
     " \n\t ",
     "42",
     "don't I'LL 123abc!!! ...",
+    "Été,über''S x''s ×÷ª 'll'd# ÿÀß²",
     "İstanbul ΣΑΣ é é ﬁ ½ \x1c \x85 \xa0x",
     "a<|endoftext|>b <|startoftext|>",
     "漢字かな 🎉👩‍👩‍👧",
