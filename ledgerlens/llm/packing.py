@@ -14,6 +14,7 @@ of windows open, so memory does not depend on the partition's size:
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -27,7 +28,7 @@ from ledgerlens.llm.pieces import plain_pieces
 
 ID_BYTES = 4
 # Most distinct words whose ids a Python worker remembers, and output rows per batch.
-MAX_WORDS = 250_000
+MAX_WORDS = 400_000
 ROWS_PER_BATCH = 500
 # Texts whose new words are encoded together.
 TEXTS_AT_ONCE = 1000
@@ -84,6 +85,12 @@ class WordEncoder:
             yield b"".join(map(codes.__getitem__, parts))
 
 
+@lru_cache(maxsize=1)
+def word_encoder(tokenizer_json: str) -> WordEncoder:
+    """The encoder of this Python worker, which keeps its words from one task to the next."""
+    return WordEncoder(tokenizer_json)
+
+
 class Packer:
     """Bounded-space best-fit packing of the documents of one partition."""
 
@@ -159,7 +166,7 @@ def pack_documents(
     """
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordEncoder(tokenizer_json)
+        encoder = word_encoder(tokenizer_json)
         packer = Packer(length, open_windows, TaskContext.get().partitionId() << 36)
         end = end_id.to_bytes(ID_BYTES, "little")
 
