@@ -18,6 +18,7 @@ from __future__ import annotations
 import json
 import re
 from collections.abc import Iterator
+from functools import lru_cache
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -55,13 +56,13 @@ class TokenTransducer:
         self.pieces = library.pre_tokenizer.pre_tokenize_str
         special = [re.escape(t["content"]) for t in spec["added_tokens"]]
         self.special = re.compile("(" + "|".join(special) + ")") if special else None
-        self.fits: dict[tuple[str, str], bool] = {}
         self.chunks: dict[bytes, int] = {}
         self.plain: dict[str, int] = {}
         self.restart()
 
     def restart(self) -> None:
         """Forget all compiled states but the start state."""
+        self.fits: dict[tuple[str, str], bool] = {}
         # A state: (open suffix, ((last token, tokens up to here minus tokens so far), ...)).
         self.ids = {("", (("", 0),)): 0}
         self.states = [("", (("", 0),))]
@@ -163,6 +164,12 @@ class TokenTransducer:
         return sum(counts)
 
 
+@lru_cache(maxsize=1)
+def token_transducer(tokenizer_json: str) -> TokenTransducer:
+    """The transducer of this Python worker, which keeps its states from one task to the next."""
+    return TokenTransducer(tokenizer_json)
+
+
 def token_counts(docs: DataFrame, tokenizer_json: str, limit: int = 2048) -> DataFrame:
     """Size of every document in bytes and tokens.
 
@@ -174,7 +181,7 @@ def token_counts(docs: DataFrame, tokenizer_json: str, limit: int = 2048) -> Dat
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        transducer = TokenTransducer(tokenizer_json)
+        transducer = token_transducer(tokenizer_json)
         for batch in batches:
             tokens = [transducer.count(text.as_py()) for text in batch["text"]]
             yield pa.record_batch([batch["doc_id"], batch["n_bytes"], pa.array(tokens, pa.int64())], COUNTED)
