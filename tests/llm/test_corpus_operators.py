@@ -206,6 +206,17 @@ def test_fluent_text_scores_higher_than_shuffled_text(spark):
     assert scores[305].per_word is None and scores[306].log_likelihood == 0
 
 
+def test_text_of_unseen_words_scores_below_prose(spark):
+    """The unseen words are made up for this test, each of random letters."""
+    pick = random.Random(6)
+    common = ["the", "river", "runs", "past", "an", "old", "mill"]
+    rare = ["".join(pick.choice(["ka", "lo", "mi", "ren", "sto"]) for _ in range(5)) for _ in range(3000)]
+    texts = [" ".join(w for _ in range(20) for w in [*common, *pick.choices(rare, k=7)]) for _ in range(200)]
+    texts += [" ".join("".join(pick.choice("bcdfghjqxz!") for _ in range(8)) for _ in range(80)) for _ in range(10)]
+    scores = {r.doc_id: r.per_word for r in score_documents(documents(spark, texts)).collect()}
+    assert min(scores[i] for i in range(200)) > max(scores[i] for i in range(200, 210)) + 5
+
+
 OPERATORS = [quality_rules, identify_languages, scan_licenses, dedup_lines, near_copies]
 OPERATORS += [remove_repeated_passages, score_documents, lambda d: token_counts(d, word_tokenizer())]
 OPERATORS += [lambda d: pack_documents(d, word_tokenizer(), 2)]
