@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from ledgerlens.llm.common import broadcast_if_small, stored
 
 EDITS = 1
-# Shorter lines repeat for good reasons (headings, list items) and always stay.
+# In shorter lines one edit often makes another word or number, so only their exact copies are removed.
 LEAST_CHARS = 30
 # Lines are compared in pairs when at most so many share a key and their gap has at most so many characters.
 MOST_PAIRED, SHORT_GAP = 32, 16
@@ -78,9 +78,9 @@ def within_edits(a: Column, b: Column, most: int) -> Column:
 
 
 def corpus_lines(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``line_no`` (from 0) and the lower-case trimmed ``line`` of all lines long enough."""
+    """``doc_id``, ``line_no`` (from 0) and the lower-case trimmed ``line`` of all lines with a letter or digit."""
     lines = docs.select(F.col("doc_id").cast("long"), F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-    return lines.withColumn("line", F.lower(F.btrim("line"))).where(F.char_length("line") >= LEAST_CHARS)
+    return lines.withColumn("line", F.lower(F.btrim("line"))).where(F.col("line").rlike(r"[\p{L}\p{N}]"))
 
 
 def gap_key(line: str | Column, length: Column, low: Column, high: Column) -> Column:
@@ -129,18 +129,19 @@ def _later_in_clique(rows: DataFrame) -> DataFrame:
 
 
 def repeated_lines(docs: DataFrame) -> DataFrame:
-    """``doc_id`` and ``line_no`` of every line with an equal or nearly equal earlier line.
+    """``doc_id`` and ``line_no`` of every line with an equal or, if it is long enough, nearly equal earlier line.
 
     Earlier means a smaller ``doc_id``, or the same document and a smaller
     ``line_no``. Lines are judged on the input, not on what is left of it.
     """
     place = F.struct("doc_id", "line_no")
     lines = corpus_lines(docs.where(F.col("doc_id").isNotNull()))
+    keys = F.array(*(p["key"] for p in places("line")))
     keyed = lines.select(
         place.alias("place"),
         F.xxhash64("line").alias("h"),
         F.xxhash64(F.lit(1), "line").alias("g"),
-        F.array(*(p["key"] for p in places("line"))).alias("keys"),
+        F.when(F.char_length("line") >= LEAST_CHARS, keys).alias("keys"),
     )
     keyed = stored(keyed, "line-keys")
     distinct = keyed.groupBy("h", "g").agg(F.min(F.struct("place", "keys")).alias("first")).select("first.*")

@@ -134,7 +134,7 @@ def test_repeated_lines_equal_brute_force(spark):
     """Many variants of few lines, so that groups are too large to be compared in pairs."""
     pick = random.Random(2)
     base = ["".join(pick.choice("abcdé ") for _ in range(38)) + "." for _ in range(3)]
-    texts = [None, "", "short\nshort"]
+    texts = [None, "", "short\nshort\n--\n--\n Short "]
     for _ in range(250):
         line = list(pick.choice(base))
         for _ in range(pick.randint(0, 2)):
@@ -143,15 +143,18 @@ def test_repeated_lines_equal_brute_force(spark):
         texts.append("".join(line))
     first, expected = {}, set()
     for i, text in enumerate(texts):
-        line = (text or "").strip(" ").lower()
-        if len(line) >= 30:
-            if any(one_edit(line, other) for other in first):
-                expected.add((i, 0))
-            first.setdefault(line, i)
+        for k, line in enumerate((text or "").lower().split("\n")):
+            line = line.strip(" ")
+            if re.search(r"\w", line):
+                if line in first or len(line) >= 30 and any(one_edit(line, other) for other in first if len(other) >= 30):
+                    expected.add((i, k))
+                first.setdefault(line, i)
     docs = documents(spark, texts)
     assert {tuple(r) for r in repeated_lines(docs).collect()} == expected
     for row in dedup_lines(docs).collect():
-        assert row.text == ("" if (row.doc_id, 0) in expected else texts[row.doc_id])
+        lines = (texts[row.doc_id] or "").split("\n")
+        kept = "\n".join(line for k, line in enumerate(lines) if (row.doc_id, k) not in expected)
+        assert (row.text or "") == kept and (row.text is None) == (texts[row.doc_id] is None)
 
 
 def test_near_copies_equal_brute_force(spark):
