@@ -23,6 +23,8 @@ from ledgerlens.llm.words import sequence_hashes, word_hashes
 
 WINDOW = 20
 ANCHOR = 10
+# What tells texts apart.
+TEXT = ["doc_id", "version"]
 
 
 def anchors(words: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -35,8 +37,21 @@ def anchors(words: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return runs[place[first]], first, np.diff(first, append=len(place))
 
 
+def numbered_texts(docs: DataFrame) -> DataFrame:
+    """``doc_id``, ``text`` and ``version``, which tells different texts with the same id apart.
+
+    Repeated rows have the same version.
+    """
+    texts = id_and_text(docs.where(F.col("doc_id").isNotNull())).select(F.col("doc_id").cast("long"), "text")
+    texts = texts.withColumn("h", F.xxhash64("text"))
+    found = texts.groupBy("doc_id").agg(F.array_sort(F.collect_set("h")).alias("versions")).where(F.size("versions") > 1)
+    found = broadcast_if_small(stored(found, "text-versions"), "versions")
+    version = F.coalesce(F.array_position("versions", F.col("h")).cast("int"), F.lit(0))
+    return texts.join(found, "doc_id", "left").select("doc_id", version.alias("version"), "text")
+
+
 def repeated_anchors(texts: DataFrame) -> DataFrame:
-    """``doc_id`` and ``spans`` (first window, number of windows) whose anchor occurs more than once."""
+    """``doc_id``, ``version`` and ``spans`` (first window, number of windows) whose anchor occurs more than once."""
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -44,26 +59,26 @@ def repeated_anchors(texts: DataFrame) -> DataFrame:
             owner = np.repeat(np.arange(len(found)), [len(f[0]) for f in found])
             if len(owner):
                 hashes, first, length = (np.concatenate(c) for c in zip(*found))
-                columns = [pa.array(hashes.view(np.int64)), batch["doc_id"].take(pa.array(owner))]
+                columns = [pa.array(hashes.view(np.int64)), *(batch[c].take(pa.array(owner)) for c in TEXT)]
                 yield pa.record_batch(
                     [*columns, pa.array(first, pa.int32()), pa.array(length, pa.int32())],
-                    ["anchor", "doc_id", "first", "length"],
+                    ["anchor", *TEXT, "first", "length"],
                 )
 
-    found = texts.mapInArrow(find, "anchor long, doc_id long, first int, length int")
+    found = texts.mapInArrow(find, "anchor long, doc_id long, version int, first int, length int")
     often = found.withColumn("n", F.count(F.lit(1)).over(Window.partitionBy("anchor"))).where("n > 1")
-    return often.groupBy("doc_id").agg(F.collect_list(F.struct("first", "length")).alias("spans"))
+    return often.groupBy(*TEXT).agg(F.collect_set(F.struct("first", "length")).alias("spans"))
 
 
 def later_windows(spans: DataFrame) -> DataFrame:
-    """``doc_id`` and ``later``, the first words of its windows that also start earlier in the corpus.
+    """``doc_id``, ``version`` and ``later``, the first words of its windows that also start earlier in the corpus.
 
-    ``spans`` has ``doc_id``, ``text`` and the ``spans`` of windows to compare.
+    ``spans`` has ``doc_id``, ``version``, ``text`` and the ``spans`` of windows to compare.
     """
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for doc_id, text, spans in zip(batch["doc_id"], batch["text"], batch["spans"]):
+            for doc_id, version, text, spans in zip(*(batch[c] for c in (*TEXT, "text", "spans"))):
                 words = word_hashes(text.as_py().encode())
                 at = np.sort(np.concatenate([np.arange(s["first"], s["first"] + s["length"]) for s in spans.as_py()]))
                 low, high = sequence_hashes(words, WINDOW)[at], sequence_hashes(words[::-1], WINDOW)[::-1][at]
@@ -72,15 +87,17 @@ def later_windows(spans: DataFrame) -> DataFrame:
                         pa.array(low.view(np.int64)),
                         pa.array((high >> np.uint64(33)).astype(np.int32)),
                         pa.array(np.full(len(at), doc_id.as_py())),
+                        pa.array(np.full(len(at), version.as_py(), np.int32)),
                         pa.array(at, pa.int32()),
                     ],
-                    ["low", "high", "doc_id", "first"],
+                    ["low", "high", *TEXT, "first"],
                 )
 
-    windows = spans.mapInArrow(find, "low long, high int, doc_id long, first int")
-    same = Window.partitionBy("low", "high").orderBy("doc_id", "first")
-    later = windows.withColumn("n", F.row_number().over(same)).where("n > 1")
-    return later.groupBy("doc_id").agg(F.array_sort(F.collect_list("first")).alias("later"))
+    windows = spans.mapInArrow(find, "low long, high int, doc_id long, version int, first int")
+    same = Window.partitionBy("low", "high").orderBy(*TEXT, "first")
+    # Repeated rows list a window several times at one place; all of these have the same rank.
+    later = windows.withColumn("n", F.rank().over(same)).where("n > 1")
+    return later.groupBy(*TEXT).agg(F.array_sort(F.collect_set("first")).alias("later"))
 
 
 def remove_repeated_passages(docs: DataFrame) -> DataFrame:
@@ -90,11 +107,12 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     word; windows are judged on the input, not on what is left of it. Words are
     runs without ASCII white space and are compared as they are. Returns
     ``doc_id``, ``n_words``, ``n_removed`` and ``kept`` (the other words, joined
-    by single spaces). A null text has no words; ids are expected to be unique.
+    by single spaces). A null text has no words. Repeated rows count as one
+    document; different texts with the same id are compared like documents.
     """
-    texts = id_and_text(docs.where(F.col("doc_id").isNotNull())).select(F.col("doc_id").cast("long"), "text")
+    texts = numbered_texts(docs)
     spans = broadcast_if_small(stored(repeated_anchors(texts), "repeated-anchors"), "spans")
-    later = broadcast_if_small(stored(later_windows(texts.join(spans, "doc_id")), "later-windows"), "later")
+    later = broadcast_if_small(stored(later_windows(texts.join(spans, TEXT)), "later-windows"), "later")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -119,4 +137,4 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
                 ["doc_id", "n_words", "n_removed", "kept"],
             )
 
-    return texts.join(later, "doc_id", "left").mapInArrow(cut, "doc_id long, n_words long, n_removed long, kept string")
+    return texts.join(later, TEXT, "left").mapInArrow(cut, "doc_id long, n_words long, n_removed long, kept string")

@@ -199,6 +199,15 @@ def test_repeated_passages_equal_brute_force(spark):
         assert got[i] == (len(found), len(gone), kept)
 
 
+def test_repeated_rows_keep_their_passages(spark):
+    text, other = (" ".join(f"{c}{i}" for i in range(40)) for c in "ab")
+    docs = spark.createDataFrame([(1, text), (1, text), (2, text), (3, other), (3, other + " " + text)], "doc_id long, text string")
+    got = sorted((r.doc_id, r.n_words, r.n_removed) for r in remove_repeated_passages(docs).collect())
+    assert got[:3] == [(1, 40, 0), (1, 40, 0), (2, 40, 40)]
+    # Either of the two texts with the same id may count as the earlier one.
+    assert got[3:] in ([(3, 40, 0), (3, 80, 80)], [(3, 40, 40), (3, 80, 40)])
+
+
 def test_fluent_text_scores_higher_than_shuffled_text(spark):
     """Alternating words are predictable from both sides; the same words in random order are not."""
     pick = random.Random(5)
