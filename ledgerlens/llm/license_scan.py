@@ -1,6 +1,6 @@
 """Find licence notices in documents by comparing their wording with templates.
 
-A document's lines and paragraphs are normalised to lower-case words and
+A document's lines, paragraphs and sentences are normalised to lower-case words and
 compared with each template by the Dice coefficient of their word pairs. Two
 texts of n and m word pairs reach a coefficient of t only if n lies between
 m * t / (2 - t) and m * (2 - t) / t. Each template is therefore listed under
@@ -34,9 +34,13 @@ def word_pairs(words: str) -> Column:
 
 
 def passages(docs: DataFrame) -> DataFrame:
-    """Every line, and every paragraph of several lines, once per document: ``doc_id``, ``passage``."""
+    """Every line, paragraph and sentence, once per document: ``doc_id``, ``passage``.
+
+    Sentences are taken within lines and also across line breaks.
+    """
     text = F.coalesce("text", F.lit(""))
-    parts = F.array_union(F.split(text, "\n"), F.split(text, r"\n\s*\n"))
+    ends = ("\n", r"\n\s*\n", r"\n|(?<=[.!?])\s+", r"\n\s*\n|(?<=[.!?])\s+")
+    parts = F.array_distinct(F.concat(*(F.split(text, end) for end in ends)))
     return docs.select(F.col("doc_id").cast("long"), F.explode(parts).alias("passage"))
 
 

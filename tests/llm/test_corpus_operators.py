@@ -123,6 +123,12 @@ def test_license_notices(spark):
     assert found == {(0, "MIT"), (1, "CC-BY-NC-4.0")}
 
 
+def test_license_notices_beside_other_sentences(spark):
+    texts = ["Tool\nReleased under the MIT License. All rights reserved.", "See below. This work is licensed under the GNU\nLesser General Public License, version 3. Enjoy!"]
+    found = {(r.doc_id, r.license) for r in scan_licenses(documents(spark, texts)).collect()}
+    assert found == {(0, "MIT"), (1, "LGPL-3.0")}
+
+
 def one_edit(a, b):
     if abs(len(a) - len(b)) > 1:
         return False
