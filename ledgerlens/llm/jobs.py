@@ -1,7 +1,7 @@
 """One runnable function per corpus operator: ``(spark, data_dir) -> DataFrame``.
 
 Each reads the whole table it is meant for and uses the standard parameters.
-The two that need a tokenizer read its file from the folder that the
+Those that need a tokenizer read its file from the folder that the
 environment variable TOKENIZER_DIR names.
 """
 
@@ -12,6 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerlens.llm.byte_pairs import encode_bytes
 from ledgerlens.llm.common import read_documents
 from ledgerlens.llm.decontamination import benchmark_leaks
 from ledgerlens.llm.language_id import identify_languages
@@ -20,12 +21,16 @@ from ledgerlens.llm.license_scan import scan_licenses
 from ledgerlens.llm.line_dedup import dedup_lines
 from ledgerlens.llm.near_copies import near_copies
 from ledgerlens.llm.packing import ID_BYTES, pack_documents
+from ledgerlens.llm.phrases import collocations
 from ledgerlens.llm.quality_rules import quality_rules
 from ledgerlens.llm.repeated_passages import remove_repeated_passages
 from ledgerlens.llm.transducer import token_counts
+from ledgerlens.llm.whitening import whiten
 from ledgerlens.session import table_path
 
 END_OF_DOCUMENT = 2
+# The split pattern that belongs to the byte-level rank files.
+BYTE_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
 def word_tokenizer() -> str:
@@ -34,6 +39,12 @@ def word_tokenizer() -> str:
         return file.read()
 
 
+def byte_ranks() -> str:
+    """Content of the rank file of the byte-level tokenizer for many languages."""
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"), encoding="ascii") as file:
+        return file.read()
+
+
 def repeated_lines_by_document(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number of lines of every document, and which of them repeat an earlier line of the corpus."""
     return dedup_lines(read_documents(spark, data_dir)).select("doc_id", "n_lines", "removed")
@@ -93,3 +104,22 @@ def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_copy_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """The group of near copies that each document belongs to."""
     return near_copies(read_documents(spark, data_dir))
+
+
+def language_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The phrases of each language whose words belong together most."""
+    return collocations(read_documents(spark, data_dir))
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding on the strongest 32 uncorrelated directions."""
+    whitened = whiten(spark.read.parquet(table_path(data_dir, "embeddings")))
+    return whitened.withColumn("deviation", F.col("deviation").cast("long"))
+
+
+def byte_encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Byte-level tokens of every document, with digests of their ids and of the bytes they decode to."""
+    encoded = encode_bytes(read_documents(spark, data_dir), byte_ranks(), BYTE_PATTERN)
+    return encoded.select(
+        "doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256")
+    )
