@@ -155,8 +155,8 @@ class PhraseTrie:
         return pa.record_batch([lang, ends.cast(pa.string()), counts], ["lang", "phrase", "n"])
 
 
-def longer_phrases(texts: DataFrame, tries: Iterator[PhraseTrie], depth: int, parts: int) -> DataFrame:
-    """``lang``, ``phrase`` and ``n`` of the phrases one word longer than those in ``tries``, one per part."""
+def longer_phrases(texts: DataFrame, tries: Iterator[PhraseTrie], depth: int, parts: int, least: int) -> DataFrame:
+    """``lang``, ``phrase`` and ``n`` of phrases one word longer than those in ``tries``, one trie per part."""
     spark = texts.sparkSession
     counted = []
     for part, trie in enumerate(tries):
@@ -167,7 +167,8 @@ def longer_phrases(texts: DataFrame, tries: Iterator[PhraseTrie], depth: int, pa
                 yield sent.value.following(*(batch[c].to_pylist() for c in ("text", "lang")), depth, part, parts)
 
         found = texts.mapInArrow(count, "lang string, phrase string, n long")
-        counted.append(stored(found.groupBy("lang", "phrase").agg(F.sum("n").alias("n")), "phrase-counts"))
+        often = found.groupBy("lang", "phrase").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
+        counted.append(stored(often, "phrase-counts"))
         sent.destroy()
     together = counted[0]
     for more in counted[1:]:
@@ -179,14 +180,14 @@ def frequent_phrases(docs: DataFrame, longest: int, least: int, trie_phrases: in
     """``lang``, ``phrase``, ``size`` and ``n`` of frequent phrases, and the number of words of each language."""
     texts = docs.select(F.coalesce("text", F.lit("")).alias("text"), F.coalesce("lang", F.lit(NO_LANGUAGE)).alias("lang"))
     languages = [row.lang for row in texts.select("lang").distinct().orderBy("lang").collect()]
-    words = longer_phrases(texts, iter([PhraseTrie(languages)]), 0, 1)
+    words = longer_phrases(texts, iter([PhraseTrie(languages)]), 0, 1, 1)
     totals = words.groupBy("lang").agg(F.sum("n").alias("words"))
     found = words.where(F.col("n") >= least).withColumn("size", F.lit(1))
     for depth in range(1, longest):
         parts = max(1, -(-found.count() // trie_phrases))
         part = F.pmod(F.crc32(F.substring_index("phrase", " ", 1)), F.lit(parts))
         tries = (PhraseTrie(languages, found.where(part == i).select("lang", "phrase").toArrow()) for i in range(parts))
-        longer = longer_phrases(texts, tries, depth, parts).where(F.col("n") >= least)
+        longer = longer_phrases(texts, tries, depth, parts, least)
         found = found.unionByName(longer.withColumn("size", F.lit(depth + 1)))
     return found, totals
 
