@@ -18,7 +18,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ledgerlens.operators import directory, investigate, kpis, models, networks, quality, summaries, typologies, velocity
+from ledgerlens.operators import (
+    directory,
+    investigate,
+    kpis,
+    layering,
+    models,
+    networks,
+    quality,
+    summaries,
+    typologies,
+    velocity,
+)
 from ledgerlens.plans import incremental, reporting, store
 from ledgerlens.session import fresh_dir
 from ledgerlens.sources import feed as feed_ops
@@ -280,6 +291,18 @@ def case_network_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return networks.case_network_report(read_ledger(spark, data_dir), read_cases(spark, data_dir))
 
 
+def layering_chains(spark: SparkSession, data_dir: str) -> DataFrame:
+    return layering.layering_chains(read_ledger(spark, data_dir))
+
+
+def scatter_gather(spark: SparkSession, data_dir: str) -> DataFrame:
+    return layering.scatter_gather(read_ledger(spark, data_dir))
+
+
+def flagged_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
+    return layering.flagged_exposure(read_ledger(spark, data_dir))
+
+
 def distance_to_flagged(spark: SparkSession, data_dir: str, max_hops: int = 4) -> DataFrame:
     return networks.distance_to_flagged(read_ledger(spark, data_dir), max_hops)
 
@@ -452,6 +475,12 @@ def export_summary_csv(spark: SparkSession, data_dir: str, root: str | None = No
     return store.export_summary_csv(spark, store.read_summaries(spark, f"{root}/tables"), f"{root}/csv")
 
 
+def dashboard_from_summaries(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    root = _root(spark, root, "dashboard")
+    store.rebuild_summary_tables(spark, read_ledger(spark, data_dir), root)
+    return reporting.dashboard(store.read_summaries(spark, root))
+
+
 def refresh_reporting(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     return store.refresh_reporting(spark, read_feed(spark, data_dir), _root(spark, root, "reporting"))
 

@@ -33,7 +33,7 @@ def node(account: str | Column, bank: str | Column) -> Column:
     return F.struct(a.alias("account_id"), b.alias("bank"))
 
 
-def _cut(df: DataFrame) -> DataFrame:
+def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialize ``df`` in the shared checkpoint folder and drop its lineage."""
     shared_dir(df.sparkSession)
     return df.checkpoint(eager=True)
@@ -117,11 +117,11 @@ def component_labels(links: DataFrame, nodes: DataFrame) -> DataFrame:
     in O(log^2 n) rounds and keep every round a plain shuffle, until the links
     form one star per component. Returns ``node``, ``root``.
     """
-    edges = _cut(
+    edges = cut_lineage(
         links.select(F.col("src").alias("u"), F.col("dst").alias("v")).where(F.col("u") != F.col("v")).distinct()
     )
     while True:
-        edges = _cut(_small_star(_large_star(edges)))
+        edges = cut_lineage(_small_star(_large_star(edges)))
         if _is_star_forest(edges):
             break
     roots = edges.groupBy(F.col("u").alias("node")).agg(F.min("v").alias("root"))
@@ -130,7 +130,7 @@ def component_labels(links: DataFrame, nodes: DataFrame) -> DataFrame:
 
 def _components(tx: DataFrame) -> DataFrame:
     """``node``, ``root``, ``size`` for every end of a flagged link."""
-    labels = _cut(component_labels(directed_links(tx), link_ends(tx)))
+    labels = cut_lineage(component_labels(directed_links(tx), link_ends(tx)))
     sizes = labels.groupBy("root").agg(F.count(F.lit(1)).alias("size"))
     return labels.join(sizes, "root").select("node", "root", "size")
 
@@ -194,7 +194,7 @@ def reach(links: DataFrame, sources: DataFrame, max_hops: int) -> DataFrame:
     (source, node) pair keeps its least step count. Returns ``source``,
     ``node``, ``hops``; the source itself is never listed.
     """
-    seen = _cut(sources.distinct().select("source", F.col("source").alias("node"), F.lit(0).alias("hops")))
+    seen = cut_lineage(sources.distinct().select("source", F.col("source").alias("node"), F.lit(0).alias("hops")))
     frontier = seen
     for step in range(1, max_hops + 1):
         stepped = (
@@ -202,10 +202,10 @@ def reach(links: DataFrame, sources: DataFrame, max_hops: int) -> DataFrame:
             .select("source", F.col("dst").alias("node"))
             .distinct()
         )
-        fresh = _cut(stepped.join(seen, ["source", "node"], "left_anti").withColumn("hops", F.lit(step)))
+        fresh = cut_lineage(stepped.join(seen, ["source", "node"], "left_anti").withColumn("hops", F.lit(step)))
         if fresh.isEmpty():
             break
-        seen = _cut(seen.unionByName(fresh))
+        seen = cut_lineage(seen.unionByName(fresh))
         frontier = fresh
     return seen.where(F.col("hops") > 0)
 
@@ -241,15 +241,15 @@ def distance_to_flagged(tx: DataFrame, max_hops: int = 4) -> DataFrame:
     """
     pairs = directed_links(tx, flagged_only=False)
     adjacent = pairs.unionByName(pairs.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct()
-    adjacent = _cut(adjacent)
-    seen = _cut(link_ends(tx, flagged_only=True).select("node", F.lit(0).alias("hops")))
+    adjacent = cut_lineage(adjacent)
+    seen = cut_lineage(link_ends(tx, flagged_only=True).select("node", F.lit(0).alias("hops")))
     frontier = seen
     for step in range(1, max_hops + 1):
         stepped = frontier.join(adjacent, frontier["node"] == adjacent["src"]).select(F.col("dst").alias("node")).distinct()
-        fresh = _cut(stepped.join(seen, "node", "left_anti").withColumn("hops", F.lit(step)))
+        fresh = cut_lineage(stepped.join(seen, "node", "left_anti").withColumn("hops", F.lit(step)))
         if fresh.isEmpty():
             break
-        seen = _cut(seen.unionByName(fresh))
+        seen = cut_lineage(seen.unionByName(fresh))
         frontier = fresh
     return link_ends(tx, flagged_only=False).join(seen, "node", "left").select(
         F.col("node.account_id").alias("account_id"),
@@ -307,11 +307,11 @@ def flagged_cycles(tx: DataFrame) -> DataFrame:
     4-cycle joins a forward wedge ``h -> a -> b`` with a backward wedge
     ``b -> c -> h`` on ``(h, b)``, every match being a distinct cycle.
     """
-    links = _cut(_ranked_links(tx))
+    links = cut_lineage(_ranked_links(tx))
     # Neighbour view: x, y and whether x -> y and y -> x exist.
     seen_from = links.select(F.col("rs").alias("x"), F.col("rt").alias("y"), F.lit(True).alias("out"), F.lit(False).alias("inn"))
     seen_to = links.select(F.col("rt").alias("x"), F.col("rs").alias("y"), F.lit(False).alias("out"), F.lit(True).alias("inn"))
-    adj = _cut(
+    adj = cut_lineage(
         seen_from.unionByName(seen_to).groupBy("x", "y").agg(F.max("out").alias("out"), F.max("inn").alias("inn"))
     )
 
@@ -335,7 +335,7 @@ def flagged_cycles(tx: DataFrame) -> DataFrame:
         )
         .where(F.col("fwd") | F.col("bwd"))
     )
-    wedges = _cut(wedges)
+    wedges = cut_lineage(wedges)
     forward = wedges.where("fwd").select("h", "a", "b")
     backward = wedges.where("bwd").select("h", F.col("a").alias("c"), "b")
 
