@@ -26,7 +26,9 @@ from ledgerlens.operators import (
     models,
     networks,
     quality,
+    restatement,
     summaries,
+    thresholds,
     typologies,
     velocity,
 )
@@ -271,6 +273,14 @@ def case_account_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 # Account networks.
 
 
+def match_case_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return investigate.match_case_accounts(read_ledger(spark, data_dir), read_cases(spark, data_dir))
+
+
+def rule_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
+    return thresholds.rule_thresholds(read_ledger(spark, data_dir))
+
+
 def laundering_components(spark: SparkSession, data_dir: str) -> DataFrame:
     return networks.laundering_components(read_ledger(spark, data_dir))
 
@@ -299,6 +309,10 @@ def scatter_gather(spark: SparkSession, data_dir: str) -> DataFrame:
     return layering.scatter_gather(read_ledger(spark, data_dir))
 
 
+def currency_hopping(spark: SparkSession, data_dir: str) -> DataFrame:
+    return layering.currency_hopping(read_ledger(spark, data_dir))
+
+
 def flagged_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     return layering.flagged_exposure(read_ledger(spark, data_dir))
 
@@ -397,6 +411,10 @@ def feed_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed_ops.feed_file_audit(read_feed(spark, data_dir))
 
 
+def restated_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    return restatement.restated_days(read_feed(spark, data_dir))
+
+
 def redelivered_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed_ops.redelivered_files(read_feed(spark, data_dir))
 

@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 
 from ledgerlens import jobs
-from ledgerlens.operators.layering import flagged_exposure, layering_chains
+from ledgerlens.operators.layering import currency_hopping, flagged_exposure, layering_chains, scatter_gather
 from ledgerlens.sources.tables import LEDGER_SCHEMA, read_ledger
 
 DAY = dt.timedelta(hours=24)
@@ -79,6 +79,34 @@ def test_exposure_in_a_closed_ring(spark):
     assert abs(found["B"] / (0.85 * a) - 1) < 0.001
 
 
+def plain_hopping(rows, window, least):
+    ends = ("from_account", "from_bank", "to_account", "to_bank", "transaction_ts")
+    moves = sorted((r for r in rows if all(r[c] is not None for c in ends)), key=lambda r: r.transaction_ts, reverse=True)
+    sent, found = defaultdict(list), {}
+    for r in moves:
+        # Earliest end of a route from here for each number of changes.
+        own = int(None not in (r.payment_currency, r.receiving_currency) and r.payment_currency != r.receiving_currency)
+        best = {own: r.transaction_ts}
+        for other, onward in sent[r.to_account, r.to_bank]:
+            if other > r.transaction_ts:
+                for k, end in onward.items():
+                    if end <= r.transaction_ts + window:
+                        best[k + own] = min(end, best.get(k + own, end))
+        sent[r.from_account, r.from_bank].append((r.transaction_ts, best))
+        if max(best) >= least:
+            most, n, _ = found.get((r.from_account, r.from_bank), (0, 0, None))
+            found[r.from_account, r.from_bank] = (max(most, *best), n + 1, r.transaction_ts)
+    return {(*account, *values) for account, values in found.items()}
+
+
+@pytest.mark.parametrize("folder", ["small_dir", "odd_dir"])
+def test_hopping_equals_a_plain_search(spark, request, folder):
+    data_dir = request.getfixturevalue(folder)
+    want = plain_hopping(read_ledger(spark, data_dir).collect(), 3 * DAY, 2)
+    assert {tuple(r) for r in jobs.currency_hopping(spark, data_dir).collect()} == want
+
+
 def test_empty_ledger(spark):
     empty = spark.createDataFrame([], LEDGER_SCHEMA)
-    assert layering_chains(empty).count() == flagged_exposure(empty).count() == 0
+    for search in (layering_chains, flagged_exposure, scatter_gather, currency_hopping):
+        assert search(empty).count() == 0
