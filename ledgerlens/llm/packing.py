@@ -15,6 +15,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain, filterfalse
 
 import numpy as np
 import pyarrow as pa
@@ -27,8 +28,8 @@ from ledgerlens.llm.common import id_and_text
 from ledgerlens.llm.pieces import plain_pieces
 
 ID_BYTES = 4
-# Most distinct words whose ids a Python worker remembers, and output rows per batch.
-MAX_WORDS = 400_000
+# Distinct words, and pieces of words, whose ids a Python worker remembers before it starts afresh, and output rows per batch.
+MAX_WORDS = 800_000
 ROWS_PER_BATCH = 500
 # Texts whose new words are encoded together.
 TEXTS_AT_ONCE = 1000
@@ -51,6 +52,7 @@ class WordEncoder:
         self.ends_piece = np.zeros(self.library.get_vocab_size(), bool)
         self.ends_piece[[i for token, i in self.library.get_vocab().items() if token.endswith(suffix)]] = True
         self.words: dict[bytes, bytes] = {}
+        self.pieces: dict[str, bytes] = {}
 
     def ids(self, texts: list[str]) -> list[np.ndarray]:
         codes = self.library.encode_batch_fast(texts, add_special_tokens=False)
@@ -66,23 +68,22 @@ class WordEncoder:
     def encode_words(self, words: list[bytes]) -> dict[bytes, bytes]:
         """Ids of each word."""
         split = {word: plain_pieces(word.decode()) for word in words}
-        pieces = self.encode_pieces(list({piece for parts in split.values() if parts for piece in parts}))
-        found = {word: b"".join(map(pieces.__getitem__, parts)) for word, parts in split.items() if parts}
+        pieces = set(chain.from_iterable(filter(None, split.values()))).difference(self.pieces)
+        if pieces:
+            self.pieces |= self.encode_pieces(list(pieces))
+        found = {word: b"".join(map(self.pieces.__getitem__, parts)) for word, parts in split.items() if parts}
         others = [word for word, parts in split.items() if not parts]
         return found | {w: codes.tobytes() for w, codes in zip(others, self.ids([w.decode() for w in others]))}
 
     def encode(self, texts: list[str]) -> Iterator[bytes]:
         """Ids of each text. New words are encoded together, so give many texts at once."""
         split = [text.encode().split() for text in texts]  # at ASCII white space only
-        words = set().union(*split)
-        codes = {w: self.words[w] for w in words if w in self.words}
-        if len(codes) < len(words):
-            found = self.encode_words([w for w in words if w not in codes])
-            codes |= found
-            if len(self.words) < MAX_WORDS:
-                self.words |= found
+        if len(self.words) > MAX_WORDS:
+            self.words, self.pieces = {}, {}
+        if new := set(filterfalse(self.words.__contains__, chain.from_iterable(split))):
+            self.words |= self.encode_words(list(new))
         for parts in split:
-            yield b"".join(map(codes.__getitem__, parts))
+            yield b"".join(map(self.words.__getitem__, parts))
 
 
 @lru_cache(maxsize=1)
