@@ -29,7 +29,7 @@ NO_LANGUAGE = "und"
 # Most phrases in a trie that is sent to every executor.
 TRIE_PHRASES = 1_000_000
 # Texts whose positions are counted together.
-TEXTS_AT_ONCE = 1000
+TEXTS_AT_ONCE = 250
 # Score of a phrase whose parts never occur apart, and 100 times the share that makes a longer phrase replace it.
 SCORE_SCALE = 2_000_000
 REPLACED_PCT = 80
