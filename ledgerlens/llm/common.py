@@ -28,19 +28,3 @@ def stored(df: DataFrame, label: str) -> DataFrame:
 def id_and_text(docs: DataFrame) -> DataFrame:
     """Only ``doc_id`` and ``text`` (a null text becomes the empty text)."""
     return docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-
-
-# Most values of a stored table that are sent to every executor for a join.
-BROADCAST_VALUES = 500_000
-
-
-def broadcast_if_small(table: DataFrame, array: str | None = None) -> DataFrame:
-    """A stored table, marked for a broadcast join only if it holds few values.
-
-    Counts its rows and, for a table with an ``array`` column, the array's
-    items. Spares the other side its shuffle; larger tables are joined by
-    shuffling.
-    """
-    items = F.lit(0) if array is None else F.size(array)
-    values = table.agg(F.sum(1 + items)).first()[0] or 0
-    return F.broadcast(table) if values <= BROADCAST_VALUES else table

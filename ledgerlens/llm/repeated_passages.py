@@ -18,7 +18,7 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerlens.llm.common import broadcast_if_small, id_and_text, stored
+from ledgerlens.llm.common import id_and_text, stored
 from ledgerlens.llm.words import sequence_hashes, word_hashes
 
 WINDOW = 20
@@ -45,7 +45,7 @@ def numbered_texts(docs: DataFrame) -> DataFrame:
     texts = id_and_text(docs.where(F.col("doc_id").isNotNull())).select(F.col("doc_id").cast("long"), "text")
     texts = texts.withColumn("h", F.xxhash64("text"))
     found = texts.groupBy("doc_id").agg(F.array_sort(F.collect_set("h")).alias("versions")).where(F.size("versions") > 1)
-    found = broadcast_if_small(stored(found, "text-versions"), "versions")
+    found = stored(found, "text-versions")
     version = F.coalesce(F.array_position("versions", F.col("h")).cast("int"), F.lit(0))
     return texts.join(found, "doc_id", "left").select("doc_id", version.alias("version"), "text")
 
@@ -111,8 +111,8 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     document; different texts with the same id are compared like documents.
     """
     texts = numbered_texts(docs)
-    spans = broadcast_if_small(stored(repeated_anchors(texts), "repeated-anchors"), "spans")
-    later = broadcast_if_small(stored(later_windows(texts.join(spans, TEXT)), "later-windows"), "later")
+    spans = stored(repeated_anchors(texts), "repeated-anchors")
+    later = stored(later_windows(texts.join(spans, TEXT)), "later-windows")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
