@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.llm.common import broadcast_if_small, read_documents, stored
+from ledgerlens.llm.common import read_documents, stored
 from ledgerlens.llm.decontamination import benchmark_leaks
 from ledgerlens.llm.jobs import END_OF_DOCUMENT, word_tokenizer
 from ledgerlens.llm.language_id import UNKNOWN, predicted_language, train_on
@@ -38,7 +38,7 @@ def without_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str)
 
 def without(docs: DataFrame, ids: DataFrame) -> DataFrame:
     """``docs`` but for those whose ``doc_id`` is in ``ids``."""
-    return docs.join(broadcast_if_small(stored(ids, "dropped-documents")), "doc_id", "left_anti").select(*docs.columns)
+    return docs.join(stored(ids, "dropped-documents"), "doc_id", "left_anti").select(*docs.columns)
 
 
 def one_of_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
