@@ -67,27 +67,31 @@ class PhraseTrie:
         """``phrases`` has ``lang`` and ``phrase``, and with each phrase all its beginnings."""
         self.languages = {name: root for root, name in enumerate(languages)}
         text = pa.large_string()
-        lang, self.phrases = (
+        lang, names = (
             (phrases[c].combine_chunks().cast(text) for c in ("lang", "phrase")) if phrases else (pa.array([], text),) * 2
         )
-        split = pc.split_pattern(self.phrases, " ")
+        split = pc.split_pattern(names, " ")
         size = pc.list_value_length(split).to_numpy(zero_copy_only=False)
         self.words = pc.unique(split.flatten())
         last = pc.index_in(pc.list_flatten(split), value_set=self.words).to_numpy(zero_copy_only=False)[np.cumsum(size) - 1]
         self.first_slot = max(len(self.words), len(languages))
-        room = self.first_slot * 2 + 2 * len(self.phrases) + 1
+        room = self.first_slot * 2 + 2 * len(names) + 1
         self.base, self.owner = np.zeros(room, np.int32), np.full(room, -1, np.int32)
-        self.phrase = np.full(room, -1, np.int32)
         roots = pc.index_in(lang, value_set=pa.array(languages, text)).to_numpy(zero_copy_only=False)
-        named = pc.binary_join_element_wise(lang, self.phrases, pa.scalar("\t", text))
+        named = pc.binary_join_element_wise(lang, names, pa.scalar("\t", text))
         before = pc.index_in(pc.replace_substring_regex(named, r"[\t ][^\t ]*$", ""), value_set=named)
         before = pc.fill_null(before, -1).to_numpy(zero_copy_only=False)
-        slots = np.zeros(len(self.phrases), np.int64)
+        slots = np.zeros(len(names), np.int64)
         for length in range(1, int(size.max(initial=0)) + 1):
             at = np.flatnonzero(size == length)
             parents = roots[at] if length == 1 else slots[before[at]]
             slots[at] = self.place(parents.astype(np.int64), last[at].astype(np.int64))
-            self.phrase[slots[at]] = at
+        # Only the longest phrases are named in results: their slots, rising, and their words.
+        longest = np.flatnonzero(size == size.max(initial=0))
+        longest = longest[np.argsort(slots[longest])]
+        self.ends, self.phrases = slots[longest].astype(np.int32), names.take(pa.array(longest))
+        used = int(slots.max(initial=0)) + self.first_slot + 1
+        self.base, self.owner = self.base[:used].copy(), self.owner[:used].copy()
 
     def place(self, parents: np.ndarray, words: np.ndarray) -> np.ndarray:
         """Slots for children given by parent slot and word; the largest families choose first."""
@@ -116,7 +120,7 @@ class PhraseTrie:
         """Add a few free slots at the end."""
         more = len(self.owner) // 16 + 16
         self.base = np.pad(self.base, (0, more))
-        self.owner, self.phrase = (np.pad(slots, (0, more), constant_values=-1) for slots in (self.owner, self.phrase))
+        self.owner = np.pad(self.owner, (0, more), constant_values=-1)
 
     def step(self, states: np.ndarray, words: np.ndarray) -> np.ndarray:
         """Slots reached from ``states`` by ``words``; -1 for no phrase, no word or an unknown one."""
@@ -149,7 +153,7 @@ class PhraseTrie:
         state, word = np.divmod(found, max(len(distinct), 1))
         ends = distinct.take(pa.array(word))
         if depth:
-            ends = pc.binary_join_element_wise(self.phrases.take(pa.array(self.phrase[state])), ends, pa.scalar(" ", ends.type))
+            ends = pc.binary_join_element_wise(self.phrases.take(pa.array(np.searchsorted(self.ends, state))), ends, pa.scalar(" ", ends.type))
         lang = pa.array(langs, pa.string()).take(pa.array(text[at[first]]))
         counts = pa.array(np.bincount(place, minlength=len(found)), pa.int64())
         return pa.record_batch([lang, ends.cast(pa.string()), counts], ["lang", "phrase", "n"])
@@ -165,6 +169,7 @@ def longer_phrases(texts: DataFrame, tries: Iterator[PhraseTrie], depth: int, pa
         def count(batches: Iterator[pa.RecordBatch], part: int = part, sent=sent) -> Iterator[pa.RecordBatch]:
             for batch in (b.slice(i, TEXTS_AT_ONCE) for b in batches for i in range(0, len(b), TEXTS_AT_ONCE)):
                 yield sent.value.following(*(batch[c].to_pylist() for c in ("text", "lang")), depth, part, parts)
+                pa.default_memory_pool().release_unused()
 
         found = texts.mapInArrow(count, "lang string, phrase string, n long")
         often = found.groupBy("lang", "phrase").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
