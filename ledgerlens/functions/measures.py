@@ -46,12 +46,11 @@ def money_sum(c: str | Column) -> Column:
 
 
 def money_sum_where(cond: Column, c: str | Column) -> Column:
-    """Sum of the amount over rows meeting ``cond``, other rows adding 0.
+    """Sum of the amount over rows meeting ``cond``; other rows and missing amounts add 0.
 
-    Like ``SUM(CASE WHEN cond THEN amount ELSE 0 END)``: 0 for a group with
-    rows but none meeting the condition, null only over an empty input.
+    A group without any such amount gives 0; only an empty input gives null.
     """
-    return F.sum(F.when(cond, col(c)).otherwise(F.lit(0))).cast("decimal(38,2)")
+    return F.sum(F.when(cond & col(c).isNotNull(), col(c)).otherwise(F.lit(0))).cast("decimal(38,2)")
 
 
 def pct(num: str | Column, den: str | Column, places: int) -> Column:

@@ -108,7 +108,7 @@ WITH r AS (
          COUNT(*) FILTER (WHERE is_laundering) AS outbound_suspicious,
          {pct_sql("COUNT(*) FILTER (WHERE is_laundering)", "COUNT(*)", 4)} AS outbound_laundering_rate_pct,
          SUM(amount_paid) AS outbound_volume_usd,
-         SUM(CASE WHEN is_laundering THEN amount_paid ELSE 0 END) AS outbound_suspicious_volume_usd,
+         SUM(CASE WHEN is_laundering AND amount_paid IS NOT NULL THEN amount_paid ELSE 0 END) AS outbound_suspicious_volume_usd,
          COUNT(DISTINCT from_account) AS unique_accounts
   FROM ledger GROUP BY from_bank)
 SELECT r.bank_id, d.bank_name AS directory_name, d.country_code, d.active,

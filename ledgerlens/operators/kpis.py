@@ -74,7 +74,7 @@ SELECT COUNT(*) AS total_transactions,
        COUNT(*) - COUNT(*) FILTER (WHERE is_laundering) AS legitimate_count,
        {pct_sql("COUNT(*) FILTER (WHERE is_laundering)", "COUNT(*)", 4)} AS laundering_rate_pct,
        SUM(amount_paid) AS total_volume_usd,
-       SUM(CASE WHEN is_laundering THEN amount_paid ELSE 0 END) AS suspicious_volume_usd,
+       SUM(CASE WHEN is_laundering AND amount_paid IS NOT NULL THEN amount_paid ELSE 0 END) AS suspicious_volume_usd,
        {mean_sql("SUM(amount_paid)", "COUNT(amount_paid)")} AS avg_transaction_usd,
        COUNT(DISTINCT from_account) AS unique_senders,
        COUNT(DISTINCT to_account) AS unique_receivers,

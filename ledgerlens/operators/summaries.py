@@ -328,7 +328,7 @@ SELECT CAST(transaction_ts AS DATE) AS txn_date,
        COUNT(*) - COUNT(*) FILTER (WHERE is_laundering) AS legitimate_count,
        {pct_sql("COUNT(*) FILTER (WHERE is_laundering)", "COUNT(*)", 4)} AS laundering_rate_pct,
        SUM(amount_paid) AS total_volume_usd,
-       SUM(CASE WHEN is_laundering THEN amount_paid ELSE 0 END) AS suspicious_volume_usd
+       SUM(CASE WHEN is_laundering AND amount_paid IS NOT NULL THEN amount_paid ELSE 0 END) AS suspicious_volume_usd
 FROM ledger
 GROUP BY ALL
 """
@@ -351,7 +351,7 @@ SELECT from_bank AS bank_name,
        COUNT(*) FILTER (WHERE is_laundering) AS outbound_suspicious,
        {pct_sql("COUNT(*) FILTER (WHERE is_laundering)", "COUNT(*)", 4)} AS outbound_laundering_rate_pct,
        SUM(amount_paid) AS outbound_volume_usd,
-       SUM(CASE WHEN is_laundering THEN amount_paid ELSE 0 END) AS outbound_suspicious_volume_usd,
+       SUM(CASE WHEN is_laundering AND amount_paid IS NOT NULL THEN amount_paid ELSE 0 END) AS outbound_suspicious_volume_usd,
        COUNT(DISTINCT from_account) AS unique_accounts
 FROM ledger
 GROUP BY from_bank
@@ -363,7 +363,7 @@ SELECT from_bank, to_bank,
        COUNT(*) FILTER (WHERE is_laundering) AS flagged_transfers,
        {pct_sql("COUNT(*) FILTER (WHERE is_laundering)", "COUNT(*)", 4)} AS laundering_rate_pct,
        SUM(amount_paid) AS volume_usd,
-       SUM(CASE WHEN is_laundering THEN amount_paid ELSE 0 END) AS flagged_volume_usd,
+       SUM(CASE WHEN is_laundering AND amount_paid IS NOT NULL THEN amount_paid ELSE 0 END) AS flagged_volume_usd,
        COUNT(DISTINCT from_account) AS sending_accounts,
        COALESCE(from_bank = to_bank, false) AS same_bank
 FROM ledger
