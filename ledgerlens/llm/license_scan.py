@@ -1,21 +1,31 @@
 """Find licence notices in documents by comparing their wording with templates.
 
 A document's lines, paragraphs and sentences are normalised to lower-case words and
-compared with each template by the Dice coefficient of their word pairs. Two
-texts of n and m word pairs reach a coefficient of t only if n lies between
-m * t / (2 - t) and m * (2 - t) / t. Each template is therefore listed under
-every size that can match it, and passages meet only the templates listed
-under their own size: a plain equality join.
+compared with each template by the Dice coefficient of their word pairs, whole
+and in windows as long as the template, so that notices inside a longer
+sentence are found too.
+
+Two sets of n and m word pairs reach a coefficient of t only if n lies between
+m * t / (2 - t) and m * (2 - t) / t, and if they share at least m * t / (2 - t)
+pairs. Of any larger choice of a template's pairs than it can lack, a match
+therefore holds one. Those pairs are the template's anchors. Texts
+without an anchor's words are passed over before they are split, and passages
+meet only the templates with which they share an anchor: a plain equality join.
 """
 
 from __future__ import annotations
 
+import math
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.llm.license_templates import TEMPLATES
 
 LEAST_DICE = 0.8
+# Templates of fewer word pairs are often mere mentions inside a sentence, so they are compared with whole passages only.
+LEAST_WINDOW = 3
 
 
 def plain_words(text: Column) -> Column:
@@ -24,13 +34,12 @@ def plain_words(text: Column) -> Column:
 
 
 def word_pairs(words: str) -> Column:
-    """Distinct pairs of neighbouring words."""
-    pairs = F.zip_with(
+    """Pairs of neighbouring words, in order."""
+    return F.zip_with(
         F.slice(words, 1, F.size(words) - 1),
         F.slice(words, 2, F.size(words)),
         lambda a, b: F.concat(a, F.lit(" "), b),
     )
-    return F.array_distinct(pairs)
 
 
 def passages(docs: DataFrame) -> DataFrame:
@@ -44,15 +53,48 @@ def passages(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), F.explode(parts).alias("passage"))
 
 
-def templates_by_size(docs: DataFrame, templates: list[tuple[str, str]], least: float) -> DataFrame:
-    """Each template under every passage size that can reach ``least``: ``size``, ``license``, ``wording``."""
+def template_pairs(docs: DataFrame, templates: list[tuple[str, str]], least: float) -> DataFrame:
+    """``license``, its ``wording`` (distinct word pairs) and ``anchors``.
+
+    The anchors are the longest pairs, as these are rare in other texts.
+    """
     table = docs.sparkSession.createDataFrame(templates, "license string, text string")
-    words = table.select("license", plain_words(F.col("text")).alias("words"))
+    words = table.select("license", plain_words(F.col("text")).alias("words")).where(F.size("words") > 1)
+    wording = words.select("license", F.array_distinct(word_pairs("words")).alias("wording"))
+    n = F.size("wording")
+    lacking = n - F.ceil(n * least / (2 - least) - 1e-9).cast("int")
+    by_length = F.array_sort(F.transform("wording", lambda p: F.struct((-F.char_length(p)).alias("short"), p.alias("pair"))))
+    return wording.withColumn("anchors", F.slice(by_length["pair"], 1, lacking + 1))
+
+
+def stretches(split: DataFrame, longest: int) -> DataFrame:
+    """``doc_id``, ``passage`` and its word ``pairs``, longer passages in parts.
+
+    A part holds twice ``longest`` pairs and begins ``longest`` after the one
+    before it, so that every window of up to ``longest`` pairs lies whole in some part.
+    """
+    words = split.withColumn("words", plain_words(F.col("passage"))).where(F.size("words") > 1)
     n = F.size("words") - 1
-    sizes = F.sequence(
-        F.ceil(n * least / (2 - least) - 1e-9).cast("int"), F.floor(n * (2 - least) / least + 1e-9).cast("int")
+    starts = F.sequence(F.lit(0), F.greatest(n - longest - 1, F.lit(0)), F.lit(longest))
+    parts = words.select("doc_id", "passage", "words", n.alias("n"), F.explode(starts).alias("start"))
+    part = F.slice("words", F.col("start") + 1, 2 * longest + 1)
+    whole = F.col("n") <= 2 * longest
+    cut = parts.where(~whole | (F.col("start") == 0)).select(
+        "doc_id", F.when(whole, F.col("passage")).otherwise(F.array_join(part, " ")).alias("passage"), part.alias("words")
     )
-    return words.where(n > 0).select(F.explode(sizes).alias("size"), "license", word_pairs("words").alias("wording"))
+    return cut.select("doc_id", "passage", word_pairs("words").alias("pairs"))
+
+
+def closest_dice(pairs: str, wording: str) -> Column:
+    """Greatest Dice coefficient of the wording with all ``pairs`` or with a window as long as the wording."""
+    n = F.size(wording)
+
+    def dice(part: Column) -> Column:
+        return 2 * F.size(F.array_intersect(part, F.col(wording))) / (F.size(F.array_distinct(part)) + n)
+
+    windows = F.transform(F.sequence(F.lit(1), F.size(pairs) - n + 1), lambda at: dice(F.slice(pairs, at, n)))
+    inside = (n >= LEAST_WINDOW) & (F.size(pairs) > n)
+    return F.greatest(dice(F.col(pairs)), F.when(inside, F.array_max(windows)))
 
 
 def scan_licenses(
@@ -62,18 +104,31 @@ def scan_licenses(
 
     Returns one row per document and licence: ``doc_id``, ``license``,
     ``dice`` of the closest wording and that ``passage``. A passage counts for
-    the closest template only (of equals, the first licence by name).
+    the closest template only (of equals, the first licence by name); of very
+    long passages, each part does.
     Documents without a notice, null and empty texts have no row. The
     templates are broadcast: they are a list that the caller holds in memory.
     """
-    split = passages(docs).withColumn("words", plain_words(F.col("passage")))
-    sized = split.withColumn("size", F.size("words") - 1)
-    known = F.broadcast(templates_by_size(docs, templates, least))
-    met = sized.join(known, "size").withColumn("pairs", word_pairs("words"))
-    shared = F.size(F.array_intersect("pairs", "wording"))
-    dice = met.withColumn("dice", 2 * shared / (F.size("pairs") + F.size("wording")))
+    known = template_pairs(docs, templates, least).collect()
+    anchors = sorted({pair for row in known for pair in row.anchors})
+    anchored = docs.sparkSession.createDataFrame(
+        [(pair, row.license, row.wording) for row in known for pair in row.anchors],
+        "anchor string, license string, wording array<string>",
+    )
+    signs = sorted({max(pair.split(" "), key=len) for pair in anchors})
+    text = F.lower("text")
+    likely = docs.where(reduce(Column.__or__, (F.contains(text, F.lit(sign)) for sign in signs), F.lit(False)))
+    longest = math.ceil(max([1, *(len(row.wording) for row in known)]) * (2 - least) / least)
+    met = (
+        stretches(passages(likely), longest)
+        .withColumn("anchor", F.explode(F.array_intersect("pairs", F.lit(anchors).cast("array<string>"))))
+        .join(F.broadcast(anchored), "anchor")
+        .groupBy("doc_id", "passage", "license", "wording")
+        .agg(F.first("pairs").alias("pairs"))
+    )
     closest = (
-        dice.where(F.col("dice") >= least)
+        met.withColumn("dice", closest_dice("pairs", "wording"))
+        .where(F.col("dice") >= least)
         .groupBy("doc_id", "passage")
         .agg(F.min(F.struct((-F.col("dice")).alias("far"), "license")).alias("best"))
     )

@@ -1,10 +1,13 @@
 """Wording of common licence notices, by SPDX identifier.
 
-One-line notices as projects write them, and the standard notice or grant
-paragraph of each licence.
+Titles and one-line notices as projects write them, and the standard notice or
+grant paragraph of each licence. Notices that only give the identifier follow
+from the others by rule.
 """
 
-TEMPLATES: list[tuple[str, str]] = [
+NOTICES: list[tuple[str, str]] = [
+    ("MIT", "MIT License"),
+    ("MIT", "The MIT License (MIT)"),
     ("MIT", "Released under the MIT License."),
     ("MIT", "This project is licensed under the MIT License."),
     ("MIT", "Licensed under the MIT License."),
@@ -16,6 +19,8 @@ TEMPLATES: list[tuple[str, str]] = [
         "Software, and to permit persons to whom the Software is furnished to do so, subject to the following "
         "conditions:",
     ),
+    ("Apache-2.0", "Apache License, Version 2.0"),
+    ("Apache-2.0", "Apache License Version 2.0, January 2004"),
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
     ("Apache-2.0", "Released under the Apache License 2.0."),
     (
@@ -23,6 +28,7 @@ TEMPLATES: list[tuple[str, str]] = [
         'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in '
         "compliance with the License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0",
     ),
+    ("GPL-3.0", "GNU General Public License Version 3, 29 June 2007"),
     ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
     ("GPL-3.0", "Licensed under the GNU General Public License v3.0."),
     (
@@ -31,6 +37,7 @@ TEMPLATES: list[tuple[str, str]] = [
         "Public License as published by the Free Software Foundation, either version 3 of the License, or (at your "
         "option) any later version.",
     ),
+    ("GPL-2.0", "GNU General Public License Version 2, June 1991"),
     ("GPL-2.0", "This work is licensed under the GNU General Public License, version 2."),
     (
         "GPL-2.0",
@@ -40,6 +47,7 @@ TEMPLATES: list[tuple[str, str]] = [
     ),
     ("LGPL-3.0", "This work is licensed under the GNU Lesser General Public License, version 3."),
     ("AGPL-3.0", "This work is licensed under the GNU Affero General Public License, version 3."),
+    ("BSD-3-Clause", "BSD 3-Clause License"),
     ("BSD-3-Clause", "Released under the BSD 3-Clause License."),
     ("BSD-2-Clause", "Released under the BSD 2-Clause License."),
     (
@@ -68,3 +76,7 @@ TEMPLATES: list[tuple[str, str]] = [
     ("CC-BY-ND-4.0", "Licensed under CC BY-ND 4.0."),
     ("CC-BY-NC-SA-4.0", "Licensed under CC BY-NC-SA 4.0."),
 ]
+
+TEMPLATES = NOTICES + [
+    (name, start + name) for name in sorted({name for name, _ in NOTICES}) for start in ("SPDX-License-Identifier: ", "License: ")
+]

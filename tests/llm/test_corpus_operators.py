@@ -15,6 +15,7 @@ from ledgerlens.llm.jobs import word_tokenizer
 from ledgerlens.llm.language_id import identify_languages
 from ledgerlens.llm.language_model import score_documents
 from ledgerlens.llm.license_scan import scan_licenses
+from ledgerlens.llm.license_templates import TEMPLATES
 from ledgerlens.llm.line_dedup import dedup_lines, repeated_lines
 from ledgerlens.llm.near_copies import near_copies
 from ledgerlens.llm.packing import pack_documents
@@ -129,6 +130,51 @@ def test_license_notices_beside_other_sentences(spark):
     assert found == {(0, "MIT"), (1, "LGPL-3.0")}
 
 
+def test_short_license_notices_and_those_inside_sentences(spark):
+    texts = [
+        "MIT License\n\nCopyright (c) 2020",
+        "# SPDX-License-Identifier: MIT",
+        "name: tool\nLicense: Apache-2.0\n",
+        "This little tool, which we wrote last year, was released under the MIT License and may be used by anybody",
+        "word " * 5000 + "is licensed under the Apache License, Version 2.0 " + "word " * 5000,
+        "Under an old licence to fish, the license was released.",
+    ]
+    found = {(r.doc_id, r.license) for r in scan_licenses(documents(spark, texts)).collect()}
+    assert found == {(0, "MIT"), (1, "MIT"), (2, "Apache-2.0"), (3, "MIT"), (4, "Apache-2.0")}
+
+
+def test_license_notices_equal_brute_force(spark):
+    """Notices with words changed, left out and added, each compared with every template and window."""
+
+    def pairs(text):
+        found = re.findall(r"[^\W_]+", text.lower())
+        return list(zip(found, found[1:]))
+
+    def dice(a, b):
+        return 2 * len(set(a) & set(b)) / (len(set(a)) + len(set(b)))
+
+    pick = random.Random(9)
+    texts = []
+    for _ in range(120):
+        notice = pick.choice(TEMPLATES)[1].replace(".", " ").split()
+        for _ in range(pick.randint(0, 2)):
+            at = pick.randrange(len(notice))
+            notice[at : at + pick.randint(0, 1)] = pick.choice([[], ["and"], ["license"]])
+        texts.append(" ".join(["so"] * pick.randint(0, 9) + notice + ["end"] * pick.randint(0, 9)))
+    expected = {}
+    for i, text in enumerate(texts):
+        all_pairs, closest = pairs(text), []
+        for name, wording in TEMPLATES:
+            wanted = pairs(wording)
+            n = len(set(wanted))
+            parts = [all_pairs] + [all_pairs[k : k + n] for k in range(len(all_pairs) - n + 1) if n >= 3]
+            closest.append((-max((dice(part, wanted) for part in parts if part), default=0), name))
+        if min(closest)[0] <= -0.8:
+            expected[i] = (min(closest)[1], round(-min(closest)[0], 9))
+    found = {r.doc_id: (r.license, round(r.dice, 9)) for r in scan_licenses(documents(spark, texts)).collect()}
+    assert found == expected and len(found) > 60
+
+
 def one_edit(a, b):
     if abs(len(a) - len(b)) > 1:
         return False
