@@ -7,15 +7,16 @@ sentence are found too.
 
 Two sets of n and m word pairs reach a coefficient of t only if n lies between
 m * t / (2 - t) and m * (2 - t) / t, and if they share at least m * t / (2 - t)
-pairs. Of any larger choice of a template's pairs than it can lack, a match
-therefore holds one. Those pairs are the template's anchors. Texts
-without an anchor's words are passed over before they are split, and passages
-meet only the templates with which they share an anchor: a plain equality join.
+pairs. Of any choice of more pairs than it may lack, a match therefore holds one.
+Such a choice is a template's anchors. Texts without an anchor are passed over
+before they are split, and passages meet only the templates with which they
+share an anchor: a plain equality join.
 """
 
 from __future__ import annotations
 
 import math
+from collections import defaultdict
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -67,6 +68,18 @@ def template_pairs(docs: DataFrame, templates: list[tuple[str, str]], least: flo
     return wording.withColumn("anchors", F.slice(by_length["pair"], 1, lacking + 1))
 
 
+def holds_any(text: Column, anchors: list[str]) -> Column:
+    """Whether a lower-case text has the two words of an anchor side by side.
+
+    The longer word is looked for first, as a plain string.
+    """
+    by_word = defaultdict(list)
+    for pair in anchors:
+        by_word[max(pair.split(" "), key=len)].append(pair.replace(" ", r"[^\p{L}\p{N}]+"))
+    found = (F.contains(text, F.lit(word)) & F.rlike(text, F.lit("|".join(pairs))) for word, pairs in by_word.items())
+    return reduce(Column.__or__, found, F.lit(False))
+
+
 def stretches(split: DataFrame, longest: int) -> DataFrame:
     """``doc_id``, ``passage`` and its word ``pairs``, longer passages in parts.
 
@@ -104,8 +117,9 @@ def scan_licenses(
 
     Returns one row per document and licence: ``doc_id``, ``license``,
     ``dice`` of the closest wording and that ``passage``. A passage counts for
-    the closest template only (of equals, the first licence by name); of very
-    long passages, each part does.
+    the licences whose wording it holds in full, or else for the closest one; if
+    several are equally close, as where a line ends before the version, for none.
+    Of very long passages, each part counts.
     Documents without a notice, null and empty texts have no row. The
     templates are broadcast: they are a list that the caller holds in memory.
     """
@@ -115,25 +129,33 @@ def scan_licenses(
         [(pair, row.license, row.wording) for row in known for pair in row.anchors],
         "anchor string, license string, wording array<string>",
     )
-    signs = sorted({max(pair.split(" "), key=len) for pair in anchors})
-    text = F.lower("text")
-    likely = docs.where(reduce(Column.__or__, (F.contains(text, F.lit(sign)) for sign in signs), F.lit(False)))
+    # In an array, so that a text is put in lower case once for all anchors.
+    def likely(text: str) -> Column:
+        return F.exists(F.array(F.lower(text)), lambda lower: holds_any(lower, anchors))
+
     longest = math.ceil(max([1, *(len(row.wording) for row in known)]) * (2 - least) / least)
     met = (
-        stretches(passages(likely), longest)
+        stretches(passages(docs.where(likely("text"))).where(likely("passage")), longest)
         .withColumn("anchor", F.explode(F.array_intersect("pairs", F.lit(anchors).cast("array<string>"))))
         .join(F.broadcast(anchored), "anchor")
+        .where(F.size(F.array_intersect("pairs", "wording")) >= F.size("wording") * least / (2 - least) - 1e-9)
         .groupBy("doc_id", "passage", "license", "wording")
         .agg(F.first("pairs").alias("pairs"))
     )
-    closest = (
+    dice = (
         met.withColumn("dice", closest_dice("pairs", "wording"))
         .where(F.col("dice") >= least)
-        .groupBy("doc_id", "passage")
-        .agg(F.min(F.struct((-F.col("dice")).alias("far"), "license")).alias("best"))
+        .groupBy("doc_id", "passage", "license")
+        .agg(F.max("dice").alias("dice"))
     )
+    near = dice.groupBy("doc_id", "passage").agg(F.collect_list(F.struct("dice", "license")).alias("near"))
+    closest = F.filter("near", lambda found: found["dice"] == F.array_max("near")["dice"])
+    named = near.withColumn("near", closest).where((F.size("near") == 1) | (F.col("near")[0]["dice"] == 1))
+    # Of equally close passages the shortest.
+    rank = F.struct("near.dice", (-F.char_length("passage")).alias("short"), "passage")
     return (
-        closest.groupBy("doc_id", F.col("best.license").alias("license"))
-        .agg(F.min(F.struct("best.far", "passage")).alias("best"))
-        .select("doc_id", "license", (-F.col("best.far")).alias("dice"), F.col("best.passage").alias("passage"))
+        named.withColumn("near", F.explode("near"))
+        .groupBy("doc_id", F.col("near.license").alias("license"))
+        .agg(F.max(rank).alias("best"))
+        .select("doc_id", "license", "best.dice", "best.passage")
     )

@@ -138,9 +138,11 @@ def test_short_license_notices_and_those_inside_sentences(spark):
         "This little tool, which we wrote last year, was released under the MIT License and may be used by anybody",
         "word " * 5000 + "is licensed under the Apache License, Version 2.0 " + "word " * 5000,
         "Under an old licence to fish, the license was released.",
+        "This work is licensed under the GNU General Public License, version\n3.",
+        "Licensed under the MIT License and the Apache License, Version 2.0",
     ]
     found = {(r.doc_id, r.license) for r in scan_licenses(documents(spark, texts)).collect()}
-    assert found == {(0, "MIT"), (1, "MIT"), (2, "Apache-2.0"), (3, "MIT"), (4, "Apache-2.0")}
+    assert found == {(0, "MIT"), (1, "MIT"), (2, "Apache-2.0"), (3, "MIT"), (4, "Apache-2.0"), (6, "GPL-3.0"), (7, "MIT"), (7, "Apache-2.0")}
 
 
 def test_license_notices_equal_brute_force(spark):
@@ -161,17 +163,18 @@ def test_license_notices_equal_brute_force(spark):
             at = pick.randrange(len(notice))
             notice[at : at + pick.randint(0, 1)] = pick.choice([[], ["and"], ["license"]])
         texts.append(" ".join(["so"] * pick.randint(0, 9) + notice + ["end"] * pick.randint(0, 9)))
-    expected = {}
+    expected = set()
     for i, text in enumerate(texts):
-        all_pairs, closest = pairs(text), []
+        all_pairs, closest = pairs(text), set()
         for name, wording in TEMPLATES:
             wanted = pairs(wording)
             n = len(set(wanted))
             parts = [all_pairs] + [all_pairs[k : k + n] for k in range(len(all_pairs) - n + 1) if n >= 3]
-            closest.append((-max((dice(part, wanted) for part in parts if part), default=0), name))
-        if min(closest)[0] <= -0.8:
-            expected[i] = (min(closest)[1], round(-min(closest)[0], 9))
-    found = {r.doc_id: (r.license, round(r.dice, 9)) for r in scan_licenses(documents(spark, texts)).collect()}
+            closest.add((max((dice(part, wanted) for part in parts if part), default=0), name))
+        best = {(i, name, near) for near, name in closest if near == max(closest)[0] >= 0.8}
+        if len(best) == 1 or max(closest)[0] == 1:
+            expected |= best
+    found = {(r.doc_id, r.license, r.dice) for r in scan_licenses(documents(spark, texts)).collect()}
     assert found == expected and len(found) > 60
 
 
