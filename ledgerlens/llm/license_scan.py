@@ -51,7 +51,7 @@ def passages(docs: DataFrame) -> DataFrame:
     text = F.coalesce("text", F.lit(""))
     ends = ("\n", r"\n\s*\n", r"\n|(?<=[.!?])\s+", r"\n\s*\n|(?<=[.!?])\s+")
     parts = F.array_distinct(F.concat(*(F.split(text, end) for end in ends)))
-    return docs.select(F.col("doc_id").cast("long"), F.explode(parts).alias("passage"))
+    return docs.select(F.col("doc_id").cast("long"), F.explode_outer(parts).alias("passage"))
 
 
 def template_pairs(docs: DataFrame, templates: list[tuple[str, str]], least: float) -> DataFrame:
@@ -85,14 +85,15 @@ def stretches(split: DataFrame, longest: int) -> DataFrame:
 
     A part holds twice ``longest`` pairs and begins ``longest`` after the one
     before it, so that every window of up to ``longest`` pairs lies whole in some part.
+    The outer form of explode keeps Spark from adding filters that split every passage again.
     """
-    words = split.withColumn("words", plain_words(F.col("passage"))).where(F.size("words") > 1)
+    words = split.withColumn("words", plain_words(F.col("passage")))
     n = F.size("words") - 1
     starts = F.sequence(F.lit(0), F.greatest(n - longest - 1, F.lit(0)), F.lit(longest))
-    parts = words.select("doc_id", "passage", "words", n.alias("n"), F.explode(starts).alias("start"))
+    parts = words.select("doc_id", "passage", "words", n.alias("n"), F.explode_outer(starts).alias("start"))
     part = F.slice("words", F.col("start") + 1, 2 * longest + 1)
     whole = F.col("n") <= 2 * longest
-    cut = parts.where(~whole | (F.col("start") == 0)).select(
+    cut = parts.select(
         "doc_id", F.when(whole, F.col("passage")).otherwise(F.array_join(part, " ")).alias("passage"), part.alias("words")
     )
     return cut.select("doc_id", "passage", word_pairs("words").alias("pairs"))
@@ -129,14 +130,15 @@ def scan_licenses(
         [(pair, row.license, row.wording) for row in known for pair in row.anchors],
         "anchor string, license string, wording array<string>",
     )
-    # In an array, so that a text is put in lower case once for all anchors.
+
     def likely(text: str) -> Column:
+        # In an array, so that a text is put in lower case once for all anchors.
         return F.exists(F.array(F.lower(text)), lambda lower: holds_any(lower, anchors))
 
     longest = math.ceil(max([1, *(len(row.wording) for row in known)]) * (2 - least) / least)
     met = (
         stretches(passages(docs.where(likely("text"))).where(likely("passage")), longest)
-        .withColumn("anchor", F.explode(F.array_intersect("pairs", F.lit(anchors).cast("array<string>"))))
+        .withColumn("anchor", F.explode_outer(F.array_intersect("pairs", F.lit(anchors).cast("array<string>"))))
         .join(F.broadcast(anchored), "anchor")
         .where(F.size(F.array_intersect("pairs", "wording")) >= F.size("wording") * least / (2 - least) - 1e-9)
         .groupBy("doc_id", "passage", "license", "wording")
