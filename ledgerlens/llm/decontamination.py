@@ -103,7 +103,8 @@ class Postings:
     the sorted numbers term * n_blocks + block, ``bounds`` the greatest impact
     there and ``starts`` the first posting. ``pivots`` lists, term by term, the
     blocks in which the term is an item's pivot; ``first_pivot`` and
-    ``n_pivots`` say where each term's begin and how many there are.
+    ``n_pivots`` say where each term's begin and how many there are. ``greatest``
+    is each term's greatest impact on any item.
     """
 
     n_blocks: int
@@ -115,6 +116,7 @@ class Postings:
     pivots: np.ndarray
     first_pivot: np.ndarray
     n_pivots: np.ndarray
+    greatest: np.ndarray
 
     @staticmethod
     def build(items: np.ndarray, terms: np.ndarray, impacts: np.ndarray, n_terms: int) -> Postings:
@@ -130,6 +132,8 @@ class Postings:
         first_pivot = np.searchsorted(pivots, np.arange(n_terms + 1) * n_blocks)
         order = np.lexsort((items, terms))
         blocks, starts = np.unique(terms[order] * n_blocks + items[order] // BLOCK_ITEMS, return_index=True)
+        greatest = np.zeros(n_terms)
+        np.maximum.at(greatest, terms, impacts)
         return Postings(
             n_blocks,
             items[order],
@@ -140,13 +144,20 @@ class Postings:
             pivots % n_blocks,
             first_pivot[:-1],
             np.diff(first_pivot),
+            greatest,
         )
 
     def search(self, passages: np.ndarray, terms: np.ndarray) -> tuple[np.ndarray, ...]:
         """Passage, item and score of all that reach the threshold.
 
-        Takes the distinct terms of each passage, ordered by passage.
+        Takes the distinct terms of each passage, in any order.
         """
+        hopeful = np.bincount(passages, self.greatest[terms])[passages] >= LEAST_SCORE - ROUNDING
+        if not hopeful.any():
+            return NOTHING
+        passages, terms = passages[hopeful], terms[hopeful]
+        order = np.argsort(passages, kind="stable")
+        passages, terms = passages[order], terms[order]
         row, at = runs(self.first_pivot[terms], self.n_pivots[terms])
         met = np.unique(passages[row] * self.n_blocks + self.pivots[at])
         passage, block = met // self.n_blocks, met % self.n_blocks
@@ -208,8 +219,7 @@ class ItemIndex:
             stretch = places // step
             opening, closing = last < stretch * step, (last < (stretch - 1) * step) & (stretch > 0)
             passages = np.concatenate([stretch[opening], stretch[closing] - 1])
-            order = np.argsort(passages, kind="stable")
-            found = postings.search(passages[order], np.concatenate([terms[opening], terms[closing]])[order])
+            found = postings.search(passages, np.concatenate([terms[opening], terms[closing]]))
             for passage, item, score in zip(*(f.tolist() for f in found)):
                 start = passage * step
                 shares = [overlap(p, words[start : start + 2 * step]) for p in parts[item]]
