@@ -1,20 +1,22 @@
 """Find phrases whose words occur together far more often than apart.
 
-Phrases are counted by length. Only a phrase whose first and last words leave a
-frequent phrase can be frequent itself, so the frequent phrases found so far go
-to every task as a double-array trie. A task lets all word positions of its
-texts walk the trie at once, one level at a time, and counts the words that
-follow where both a position and its successor arrived. Spark sums the tasks'
-counts, and the phrases that reach the threshold form the next level.
-
-A trie holds a bounded number of phrases. When there are more, they are dealt
-out by their first word and the texts are read once for each part.
+The first pass counts words. A phrase can only be frequent if all its words are,
+so the texts are then stored once more as the numbers of their frequent words,
+and all longer phrases are counted on numbers. Only a phrase whose first and
+last words leave a frequent phrase can be frequent itself: the frequent phrases
+found so far go to every task, which looks up all its word positions at once and
+counts the words that follow where both a position and its successor are known.
+Spark sums the tasks' counts, and the phrases that reach the threshold form the
+next level.
+
+A task gets a bounded number of phrases. When there are more, they are dealt out
+by their first word and the numbers are read once for each part.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from zlib import crc32
+from collections.abc import Callable, Iterator
+from itertools import accumulate, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -26,10 +28,11 @@ from ledgerlens.llm.common import stored
 
 # Language of texts whose language is null.
 NO_LANGUAGE = "und"
-# Most phrases in a trie that is sent to every executor.
+# Most words or phrases that are sent to every executor at once.
 TRIE_PHRASES = 1_000_000
-# Texts whose positions are counted together.
-TEXTS_AT_ONCE = 250
+# Bytes of text, and numbers of words, that are counted together.
+TEXT_BYTES = 2_000_000
+WORDS_AT_ONCE = 1_000_000
 # Score of a phrase whose parts never occur apart, and 100 times the share that makes a longer phrase replace it.
 SCORE_SCALE = 2_000_000
 REPLACED_PCT = 80
@@ -51,128 +54,165 @@ def text_words(texts: list[str]) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     offsets = np.concatenate(([0], np.cumsum(ends - starts))).astype(np.int64)
     letters = codes[inside[1:-1]].tobytes()
     words = pa.Array.from_buffers(pa.large_string(), len(starts), [None, pa.py_buffer(offsets), pa.py_buffer(letters)])
-    piece = np.cumsum(codes == END)[starts] if len(starts) else starts
+    piece = np.searchsorted(np.flatnonzero(codes == END), starts)
     text = np.searchsorted(np.cumsum([len(part) + 1 for part in parts]), starts, side="right")
     return words, piece, text
 
 
-class PhraseTrie:
-    """Frequent phrases by language, as a double array.
+def portions(batches: Iterator[pa.RecordBatch], length: Callable[[pa.RecordBatch], pa.Array], most: int) -> Iterator[pa.RecordBatch]:
+    """The rows of ``batches`` in runs of about ``most`` in total ``length``."""
+    for batch in batches:
+        full = np.cumsum(length(batch).to_numpy(zero_copy_only=False), dtype=np.int64) // most
+        for start, end in pairwise([0, *(np.flatnonzero(np.diff(full)) + 1).tolist(), len(batch)]):
+            yield batch.slice(start, end - start)
+        pa.default_memory_pool().release_unused()
 
-    The phrase at slot ``s`` goes on with word ``w`` at slot ``base[s] + w``, if
-    that slot's owner is ``s``. The first slots are the languages' roots.
+
+def text_portions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    return portions(batches, lambda batch: pc.binary_length(batch["text"]), TEXT_BYTES)
+
+
+def distinct_words(words: pa.Array, text: np.ndarray, langs: pa.Array) -> tuple[pa.Array, pa.Array, np.ndarray]:
+    """Language and spelling of the distinct words, and which of them each word is."""
+    coded, lang = words.dictionary_encode(), langs.dictionary_encode()
+    size = max(len(coded.dictionary), 1)
+    keys = lang.indices.to_numpy().astype(np.int64)[text] * size + coded.indices.to_numpy()
+    found, place = np.unique(keys, return_inverse=True)
+    return lang.dictionary.take(pa.array(found // size)), coded.dictionary.take(pa.array(found % size)), place
+
+
+def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """``lang``, ``phrase`` and ``n`` of the words of some texts."""
+    for batch in text_portions(batches):
+        words, _, text = text_words(batch["text"].to_pylist())
+        lang, word, place = distinct_words(words, text, batch["lang"])
+        counts = pa.array(np.bincount(place, minlength=len(word)), pa.int64())
+        yield pa.record_batch([lang.cast(pa.string()), word.cast(pa.string()), counts], ["lang", "phrase", "n"])
+
+
+def numbered(words: DataFrame) -> DataFrame:
+    """``words``, stored, with a ``number`` from 1 without gaps."""
+    rows = stored(words.withColumn("row", F.monotonically_increasing_id()), "frequent-words")
+    # The upper bits of a row's id name its partition, the lower 33 its place there.
+    partition, place = F.shiftright("row", 33), F.col("row").bitwiseAND(F.lit((1 << 33) - 1))
+    sizes = rows.groupBy(partition.alias("partition")).count().orderBy("partition").collect()
+    before = accumulate((size["count"] for size in sizes), initial=1)
+    starts = [F.lit(value) for size, start in zip(sizes, before) for value in (size.partition, start)]
+    number = F.element_at(F.create_map(*starts), partition) + place if starts else F.lit(0)
+    return rows.withColumn("number", number.cast("int")).drop("row")
+
+
+def joined_by_breaks(numbers: np.ndarray, piece: np.ndarray, text: np.ndarray, texts: int) -> pa.ListArray:
+    """Each text's word numbers, with one 0 for all unknown words and piece ends in a row, and at its end."""
+    place = np.arange(len(numbers)) + np.cumsum(np.diff(piece, prepend=piece[:1]) != 0)
+    known = np.zeros(place[-1] + 2 if len(place) else 0, np.int32)
+    known[place] = numbers
+    owner = np.zeros(len(known), np.int64)
+    owner[place] = text
+    # A break belongs to the text before it.
+    owner = np.maximum.accumulate(owner)
+    kept = (known != 0) | (np.concatenate(([0], known[:-1])) != 0) if len(known) else known != 0
+    sizes = np.bincount(owner[kept], minlength=texts)
+    return pa.ListArray.from_arrays(pa.array(np.concatenate(([0], np.cumsum(sizes))), pa.int32()), pa.array(known[kept]))
+
+
+def texts_as_numbers(texts: DataFrame, words: DataFrame, most: int) -> DataFrame:
+    """``numbers`` of the frequent ``words`` of every text, with 0 for breaks.
+
+    With more than ``most`` words, each part of them is looked up in a pass of its own.
     """
+    parts = max(1, -(-words.count() // most))
+    coded = texts.withColumn("numbers", F.lit(None).cast("array<int>"))
+    for part in range(parts):
+        names = F.concat_ws("\t", "phrase", "lang").alias("name")
+        some = words.where(F.col("number") % parts == part).select(names, "number").toArrow()
+        spelled = some["name"].cast(pa.large_string()).combine_chunks()
+        sent = texts.sparkSession.sparkContext.broadcast((spelled, some["number"].combine_chunks()))
+        last = part == parts - 1
+
+        def look_up(batches: Iterator[pa.RecordBatch], sent=sent, last=last) -> Iterator[pa.RecordBatch]:
+            spelled, number = sent.value
+            for batch in text_portions(batches):
+                spelling, piece, text = text_words(batch["text"].to_pylist())
+                lang, word, place = distinct_words(spelling, text, batch["lang"])
+                name = pc.binary_join_element_wise(word, lang.cast(word.type), pa.scalar("\t", word.type))
+                known = pc.fill_null(number.take(pc.index_in(name, value_set=spelled)), 0).to_numpy(zero_copy_only=False)[place]
+                earlier = batch["numbers"].flatten().to_numpy(zero_copy_only=False)
+                if len(earlier):
+                    known = np.maximum(known, earlier)
+                if last:
+                    yield pa.record_batch([joined_by_breaks(known, piece, text, len(batch))], ["numbers"])
+                else:
+                    ends = np.concatenate(([0], np.cumsum(np.bincount(text, minlength=len(batch)))))
+                    lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(known, pa.int32()))
+                    yield pa.record_batch([batch["text"], batch["lang"], lists], ["text", "lang", "numbers"])
+
+        coded = stored(coded.mapInArrow(look_up, "numbers array<int>" if last else coded.schema), "word-numbers")
+        sent.destroy()
+    return coded
+
 
-    def __init__(self, languages: list[str], phrases: pa.Table | None = None):
-        """``phrases`` has ``lang`` and ``phrase``, and with each phrase all its beginnings."""
-        self.languages = {name: root for root, name in enumerate(languages)}
-        text = pa.large_string()
-        lang, names = (
-            (phrases[c].combine_chunks().cast(text) for c in ("lang", "phrase")) if phrases else (pa.array([], text),) * 2
-        )
-        split = pc.split_pattern(names, " ")
-        size = pc.list_value_length(split).to_numpy(zero_copy_only=False)
-        self.words = pc.unique(split.flatten())
-        last = pc.index_in(pc.list_flatten(split), value_set=self.words).to_numpy(zero_copy_only=False)[np.cumsum(size) - 1]
-        self.first_slot = max(len(self.words), len(languages))
-        room = self.first_slot * 2 + 2 * len(names) + 1
-        self.base, self.owner = np.zeros(room, np.int32), np.full(room, -1, np.int32)
-        roots = pc.index_in(lang, value_set=pa.array(languages, text)).to_numpy(zero_copy_only=False)
-        named = pc.binary_join_element_wise(lang, names, pa.scalar("\t", text))
-        before = pc.index_in(pc.replace_substring_regex(named, r"[\t ][^\t ]*$", ""), value_set=named)
-        before = pc.fill_null(before, -1).to_numpy(zero_copy_only=False)
-        slots = np.zeros(len(names), np.int64)
-        for length in range(1, int(size.max(initial=0)) + 1):
-            at = np.flatnonzero(size == length)
-            parents = roots[at] if length == 1 else slots[before[at]]
-            slots[at] = self.place(parents.astype(np.int64), last[at].astype(np.int64))
-        # Only the longest phrases are named in results: their slots, rising, and their words.
-        longest = np.flatnonzero(size == size.max(initial=0))
-        longest = longest[np.argsort(slots[longest])]
-        self.ends, self.phrases = slots[longest].astype(np.int32), names.take(pa.array(longest))
-        used = int(slots.max(initial=0)) + self.first_slot + 1
-        self.base, self.owner = self.base[:used].copy(), self.owner[:used].copy()
-
-    def place(self, parents: np.ndarray, words: np.ndarray) -> np.ndarray:
-        """Slots for children given by parent slot and word; the largest families choose first."""
-        order = np.argsort(parents, kind="stable")
-        _, starts, sizes = np.unique(parents[order], return_index=True, return_counts=True)
-        low, chance = self.first_slot, np.random.default_rng(0)
-        slots = np.zeros(len(parents), np.int64)
-        for family in np.argsort(-sizes, kind="stable")[: int((sizes > 1).sum())]:
-            children = order[starts[family] : starts[family] + sizes[family]]
-            own = words[children]
-            while True:
-                bases = chance.integers(low, len(self.owner) - self.first_slot, 256) - own.min()
-                fits = (self.owner[bases[:, None] + own] < 0).all(axis=1)
-                if fits.any():
-                    break
-                self.grow()
-            slots[children] = bases[fits.argmax()] + own
-            self.owner[slots[children]] = parents[children]
-        single = order[starts[sizes == 1]]
-        slots[single] = low + np.flatnonzero(self.owner[low:] < 0)[: len(single)]
-        self.owner[slots[single]] = parents[single]
-        self.base[parents] = slots - words
-        return slots
-
-    def grow(self) -> None:
-        """Add a few free slots at the end."""
-        more = len(self.owner) // 16 + 16
-        self.base = np.pad(self.base, (0, more))
-        self.owner = np.pad(self.owner, (0, more), constant_values=-1)
-
-    def step(self, states: np.ndarray, words: np.ndarray) -> np.ndarray:
-        """Slots reached from ``states`` by ``words``; -1 for no phrase, no word or an unknown one."""
-        to = self.base[states] + words
-        return np.where((states >= 0) & (words >= 0) & (self.owner[to] == states), to, -1)
-
-    def following(self, texts: list[str], langs: list[str], depth: int, part: int, parts: int) -> pa.RecordBatch:
-        """``lang``, ``phrase`` and ``n`` of phrases one word longer than ``depth`` that may be frequent.
+class PhraseTable:
+    """Frequent phrases of one length, as sorted keys for each number of words."""
+
+    def __init__(self, phrases: np.ndarray, words: int):
+        """``phrases`` has one row of word numbers per phrase; all numbers are at most ``words``."""
+        self.base = words + 1
+        self.depth = phrases.shape[1]
+        # The words so far have a state: the number of a single word, later the place of their key.
+        self.levels, state = [], phrases[:, 0].astype(np.int64)
+        for column in range(1, self.depth):
+            keys, state = np.unique(state * self.base + phrases[:, column], return_inverse=True)
+            self.levels.append(np.append(keys, np.iinfo(np.int64).max))
+        self.phrases = np.zeros_like(phrases)
+        if self.levels:
+            self.phrases[state] = phrases
+
+    def following(self, numbers: np.ndarray, part: int, parts: int) -> tuple[np.ndarray, np.ndarray]:
+        """Phrases one word longer that may be frequent, as rows of word numbers, and their counts.
 
         Looks at phrases whose first word belongs to ``part`` of ``parts``.
         """
-        words, piece, text = text_words(texts)
-        coded = words.dictionary_encode()
-        code, distinct = coded.indices.to_numpy(), coded.dictionary
-        known = pc.fill_null(pc.index_in(distinct, value_set=self.words), -1).to_numpy(zero_copy_only=False)
-        ids = np.append(known[code], [-1] * (depth + 1)) if len(code) else np.full(depth + 1, -1)
-        roots = np.array([self.languages[lang] for lang in langs], np.int64)[text]
-        states = np.append(roots, -1)
-        for level in range(depth):
-            states = self.step(states, ids[level : level + len(states)])
-        n = max(len(code) - depth, 0)
-        arrived = states[:n] >= 0
-        if depth:
-            elsewhere = np.array([crc32(w.encode()) % parts != part for w in distinct.to_pylist()], bool)
-            after = np.arange(1, n + 1)
-            arrived &= (piece[:n] == piece[depth:]) & ((states[after] >= 0) | elsewhere[code[after]])
-        at = np.flatnonzero(arrived)
-        keys = states[at] * len(distinct) + code[at + depth]
-        found, first, place = np.unique(keys, return_index=True, return_inverse=True)
-        state, word = np.divmod(found, max(len(distinct), 1))
-        ends = distinct.take(pa.array(word))
-        if depth:
-            ends = pc.binary_join_element_wise(self.phrases.take(pa.array(np.searchsorted(self.ends, state))), ends, pa.scalar(" ", ends.type))
-        lang = pa.array(langs, pa.string()).take(pa.array(text[at[first]]))
-        counts = pa.array(np.bincount(place, minlength=len(found)), pa.int64())
-        return pa.record_batch([lang, ends.cast(pa.string()), counts], ["lang", "phrase", "n"])
-
-
-def longer_phrases(texts: DataFrame, tries: Iterator[PhraseTrie], depth: int, parts: int, least: int) -> DataFrame:
-    """``lang``, ``phrase`` and ``n`` of phrases one word longer than those in ``tries``, one trie per part."""
-    spark = texts.sparkSession
+        numbers = np.append(numbers, np.zeros(self.depth + 1, numbers.dtype)).astype(np.int64)
+        at = np.flatnonzero(numbers)
+        state = numbers[at]
+        for ahead, keys in enumerate(self.levels, 1):
+            wanted = state * self.base + numbers[at + ahead]
+            place = np.searchsorted(keys, wanted)
+            same = keys[place] == wanted
+            at, state = at[same], place[same]
+        known = np.zeros(len(numbers), bool)
+        known[at] = True
+        if parts > 1:
+            known |= numbers % parts != part
+        goes_on = known[at + 1] & (numbers[at + self.depth] != 0)
+        keys, counts = np.unique(state[goes_on] * self.base + numbers[at[goes_on] + self.depth], return_counts=True)
+        state, last = np.divmod(keys, self.base)
+        return np.column_stack((self.phrases[state] if self.levels else state, last)), counts
+
+
+def phrase_tables(phrases: DataFrame, words: int, parts: int) -> Iterator[PhraseTable]:
+    """The table of each part of ``phrases``, dealt out by their first word."""
+    for part in range(parts):
+        some = phrases.where(F.col("w0") % parts == part).drop("n").toArrow()
+        yield PhraseTable(np.column_stack([column.to_numpy() for column in some.columns]), words)
+
+
+def longer_phrases(numbers: DataFrame, tables: Iterator[PhraseTable], depth: int, parts: int, least: int) -> DataFrame:
+    """Word numbers ``w0``, ``w1``... and ``n`` of phrases one word longer than those in ``tables``, one table per part."""
+    spark = numbers.sparkSession
+    columns = [f"w{i}" for i in range(depth + 1)]
     counted = []
-    for part, trie in enumerate(tries):
-        sent = spark.sparkContext.broadcast(trie)
+    for part, table in enumerate(tables):
+        sent = spark.sparkContext.broadcast(table)
 
         def count(batches: Iterator[pa.RecordBatch], part: int = part, sent=sent) -> Iterator[pa.RecordBatch]:
-            for batch in (b.slice(i, TEXTS_AT_ONCE) for b in batches for i in range(0, len(b), TEXTS_AT_ONCE)):
-                yield sent.value.following(*(batch[c].to_pylist() for c in ("text", "lang")), depth, part, parts)
-                pa.default_memory_pool().release_unused()
+            for batch in portions(batches, lambda b: pc.list_value_length(b["numbers"]), WORDS_AT_ONCE):
+                phrases, n = sent.value.following(batch["numbers"].flatten().to_numpy(), part, parts)
+                yield pa.record_batch([*(pa.array(c, pa.int32()) for c in phrases.T), pa.array(n, pa.int64())], [*columns, "n"])
 
-        found = texts.mapInArrow(count, "lang string, phrase string, n long")
-        often = found.groupBy("lang", "phrase").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
+        found = numbers.mapInArrow(count, ", ".join([*(f"{c} int" for c in columns), "n long"]))
+        often = found.groupBy(*columns).agg(F.sum("n").alias("n")).where(F.col("n") >= least)
         counted.append(stored(often, "phrase-counts"))
         sent.destroy()
     together = counted[0]
@@ -181,19 +221,31 @@ def longer_phrases(texts: DataFrame, tries: Iterator[PhraseTrie], depth: int, pa
     return together
 
 
+def spelled_out(phrases: DataFrame, words: DataFrame, size: int) -> DataFrame:
+    """``lang``, ``phrase``, ``n`` and ``size`` of phrases given by their word numbers."""
+    for i in range(size):
+        names = [F.col("number").alias(f"w{i}"), F.col("phrase").alias(f"word{i}")]
+        phrases = phrases.join(words.select(*names, *(["lang"] if i == 0 else [])), f"w{i}")
+    phrase = F.concat_ws(" ", *(f"word{i}" for i in range(size))).alias("phrase")
+    return stored(phrases.select("lang", phrase, "n", F.lit(size).alias("size")), "frequent-phrases")
+
+
 def frequent_phrases(docs: DataFrame, longest: int, least: int, trie_phrases: int) -> tuple[DataFrame, DataFrame]:
     """``lang``, ``phrase``, ``size`` and ``n`` of frequent phrases, and the number of words of each language."""
     texts = docs.select(F.coalesce("text", F.lit("")).alias("text"), F.coalesce("lang", F.lit(NO_LANGUAGE)).alias("lang"))
-    languages = [row.lang for row in texts.select("lang").distinct().orderBy("lang").collect()]
-    words = longer_phrases(texts, iter([PhraseTrie(languages)]), 0, 1, 1)
-    totals = words.groupBy("lang").agg(F.sum("n").alias("words"))
-    found = words.where(F.col("n") >= least).withColumn("size", F.lit(1))
+    counted = texts.mapInArrow(count_words, "lang string, phrase string, n long")
+    every = stored(counted.groupBy("lang", "phrase").agg(F.sum("n").alias("n")), "word-counts")
+    totals = every.groupBy("lang").agg(F.sum("n").alias("words"))
+    words = numbered(every.where(F.col("n") >= least))
+    found = words.select("lang", "phrase", "n", F.lit(1).alias("size"))
+    n_words, numbers = words.count(), texts_as_numbers(texts, words, trie_phrases)
+    # Single words need no table: every number but 0 is one.
+    parts, tables = 1, iter([PhraseTable(np.zeros((0, 1), np.int32), n_words)])
     for depth in range(1, longest):
-        parts = max(1, -(-found.count() // trie_phrases))
-        part = F.pmod(F.crc32(F.substring_index("phrase", " ", 1)), F.lit(parts))
-        tries = (PhraseTrie(languages, found.where(part == i).select("lang", "phrase").toArrow()) for i in range(parts))
-        longer = longer_phrases(texts, tries, depth, parts, least)
-        found = found.unionByName(longer.withColumn("size", F.lit(depth + 1)))
+        longer = longer_phrases(numbers, tables, depth, parts, least)
+        found = found.unionByName(spelled_out(longer, words, depth + 1))
+        parts = max(1, -(-longer.count() // trie_phrases))
+        tables = phrase_tables(longer, n_words, parts)
     return found, totals
 
 

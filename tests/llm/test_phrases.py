@@ -8,7 +8,7 @@ from collections import Counter
 
 import pytest
 
-from ledgerlens.llm.phrases import collocations
+from ledgerlens.llm.phrases import collocations, texts_as_numbers
 
 COLUMNS = "doc_id long, text string, lang string, phrase int, n string"
 
@@ -56,3 +56,11 @@ def test_collocations_equal_a_plain_count(spark, trie_phrases, top):
 
 def test_no_documents_have_no_collocations(spark):
     assert collocations(spark.createDataFrame([], COLUMNS)).count() == 0
+
+
+def test_texts_are_kept_as_numbers_of_their_frequent_words(spark):
+    texts = spark.createDataFrame([("new york, rare rare new", "en"), ("", "en"), ("rare", "en"), ("york new", "de")], "text string, lang string")
+    words = spark.createDataFrame([("en", "new", 1), ("en", "york", 2), ("de", "york", 3)], "lang string, phrase string, number int")
+    for most in (10, 1):
+        found = texts_as_numbers(texts.coalesce(1), words, most).collect()
+        assert [row.numbers for row in found] == [[1, 2, 0, 1, 0], [], [], [3, 0]]
