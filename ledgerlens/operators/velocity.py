@@ -2,22 +2,23 @@
 
 Windows are one hour long and start every 15 minutes, aligned to the
 clock, so a burst that straddles an hour boundary is still caught whole in
-some window. Each transfer falls in four windows; Spark expands the rows
-and aggregates per (sender, window) with partial aggregation before the
-shuffle, so a sender with a third of all rows sends a handful of partial
-rows per task. A second aggregation per sender picks the busiest window.
+some window. Transfers are first added up per sender and quarter of an hour,
+with partial aggregation before the shuffle, so a sender with a third of all
+rows has no more rows than the calendar has quarters. Windows are sums of four
+quarters. Receivers are counted only in the windows that are reported.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+import datetime as dt
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.measures import count_where, is_flagged, money_sum, rows
 
 # Window length and step of the burst screen.
 WINDOW = "1 hour"
-STEP = "15 minutes"
 STEP_MINUTES = 15
 WINDOWS_PER_ROW = 4
 
@@ -25,22 +26,41 @@ WINDOWS_PER_ROW = 4
 MIN_TRANSFERS = 10
 
 
-def sender_windows(tx: DataFrame) -> DataFrame:
-    """Per sender and sliding one-hour window: transfers, flagged, volume, receivers."""
+EPOCH = dt.datetime(1970, 1, 1)
+
+
+def sending_quarters(tx: DataFrame) -> DataFrame:
+    """Rows with a sender and a time, with ``account_id``, ``bank`` and ``quarter``, the step's number since 1970."""
+    start = F.timestamp_diff("MINUTE", F.lit(EPOCH).cast("timestamp_ntz"), F.date_trunc("MINUTE", "transaction_ts").cast("timestamp_ntz"))
     sent = tx.where(F.col("from_account").isNotNull() & F.col("transaction_ts").isNotNull())
-    receiver = F.when(
-        F.col("to_account").isNotNull(), F.struct(F.col("to_account").alias("a"), F.col("to_bank").alias("b"))
-    )
-    return sent.groupBy(
+    return sent.select(
+        "*",
         F.col("from_account").alias("account_id"),
         F.col("from_bank").alias("bank"),
-        F.window("transaction_ts", WINDOW, STEP).alias("w"),
-    ).agg(
-        rows().alias("transfers"),
-        count_where(is_flagged()).alias("flagged_transfers"),
-        money_sum("amount_paid").alias("volume_usd"),
-        F.count_distinct(receiver).cast("bigint").alias("receivers"),
+        F.floor(start / F.lit(STEP_MINUTES)).alias("quarter"),
+    )
+
+
+def sender_windows(quarters: DataFrame) -> DataFrame:
+    """Per sender and sliding one-hour window: its first quarter, transfers, flagged and volume."""
+    sums = quarters.groupBy("account_id", "bank", "quarter").agg(
+        rows().alias("transfers"), count_where(is_flagged()).alias("flagged_transfers"), money_sum("amount_paid").alias("volume_usd")
     )
+    order = Window.partitionBy("account_id", "bank").orderBy("quarter")
+    since = F.col("quarter") - F.lag("quarter").over(order)
+
+    def window(back: int) -> Column:
+        hour = order.rangeBetween(-back, WINDOWS_PER_ROW - 1 - back)
+        return F.struct(
+            (F.col("quarter") - back).alias("first"),
+            *(F.sum(c).over(hour).alias(c) for c in ("transfers", "flagged_transfers")),
+            F.sum("volume_usd").over(hour).cast("decimal(38,2)").alias("volume_usd"),
+            # A window belongs to its first quarter with transfers.
+            F.coalesce(since > back, F.lit(True)).alias("own"),
+        )
+
+    windows = sums.select("account_id", "bank", F.array(*(window(back) for back in range(WINDOWS_PER_ROW))).alias("windows"))
+    return windows.select("account_id", "bank", F.explode("windows").alias("w")).select("account_id", "bank", "w.*").where("own").drop("own")
 
 
 def sender_velocity(tx: DataFrame, min_transfers: int = MIN_TRANSFERS) -> DataFrame:
@@ -51,31 +71,38 @@ def sender_velocity(tx: DataFrame, min_transfers: int = MIN_TRANSFERS) -> DataFr
     receiving accounts, and ``burst_windows``, how many windows reach the
     threshold.
     """
-    per_window = sender_windows(tx)
-    busiest = F.min(
-        F.struct(
-            (-F.col("transfers")).alias("_rank"),
-            F.col("w.start").alias("window_start"),
-            F.col("w.end").alias("window_end"),
-            "transfers",
-            "flagged_transfers",
-            "volume_usd",
-            "receivers",
-        )
-    )
-    per_sender = per_window.groupBy("account_id", "bank").agg(
+    quarters = sending_quarters(tx)
+    busiest = F.min(F.struct((-F.col("transfers")).alias("_rank"), "first", "transfers", "flagged_transfers", "volume_usd"))
+    per_sender = sender_windows(quarters).groupBy("account_id", "bank").agg(
         busiest.alias("top"),
         F.count(F.when(F.col("transfers") >= min_transfers, 1)).cast("bigint").alias("burst_windows"),
     )
-    return per_sender.where(F.col("burst_windows") > 0).select(
+    found = per_sender.where(F.col("burst_windows") > 0).select("account_id", "bank", "top.*", "burst_windows")
+    inside = found.select(
+        F.col("account_id").alias("sender"),
+        F.col("bank").alias("sender_bank"),
+        F.explode(F.sequence("first", F.col("first") + WINDOWS_PER_ROW - 1)).alias("inside"),
+    )
+    receivers = (
+        quarters.where(F.col("to_account").isNotNull())
+        .join(
+            inside,
+            (F.col("account_id") == F.col("sender")) & F.col("bank").eqNullSafe(F.col("sender_bank")) & (F.col("quarter") == F.col("inside")),
+        )
+        .groupBy("sender", "sender_bank")
+        .agg(F.count_distinct(F.struct("to_account", "to_bank")).alias("receivers"))
+    )
+    start = F.lit(EPOCH).cast("timestamp_ntz") + F.make_dt_interval(mins=(F.col("first") * STEP_MINUTES).cast("int"))
+    same_sender = (F.col("account_id") == F.col("sender")) & F.col("bank").eqNullSafe(F.col("sender_bank"))
+    return found.join(receivers, same_sender, "left").select(
         "account_id",
         "bank",
-        F.col("top.window_start").cast("timestamp_ntz").alias("window_start"),
-        F.col("top.window_end").cast("timestamp_ntz").alias("window_end"),
-        F.col("top.transfers").alias("transfers"),
-        F.col("top.flagged_transfers").alias("flagged_transfers"),
-        F.col("top.volume_usd").alias("volume_usd"),
-        F.col("top.receivers").alias("receivers"),
+        start.alias("window_start"),
+        (start + F.expr(f"INTERVAL {WINDOW}")).alias("window_end"),
+        "transfers",
+        "flagged_transfers",
+        "volume_usd",
+        F.coalesce("receivers", F.lit(0)).cast("bigint").alias("receivers"),
         "burst_windows",
     )
 

@@ -118,3 +118,10 @@ def test_dormant_reactivation_gap_and_triggers(spark):
         for r in velocity.dormant_reactivation(tx).collect()
     }
     assert got == {("D1", 7, 1, 1), ("D3", 10, 2, 0), ("D4", 9, 1, 1)}
+
+
+def test_transfers_are_not_copied_into_every_window_before_they_are_added_up(spark):
+    tx = spark.createDataFrame(built_rows(), LEDGER_SCHEMA)
+    windows = velocity.sender_windows(velocity.sending_quarters(tx))
+    plan = windows._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Generate explode") < plan.index("Aggregate") and "Expand" not in plan
