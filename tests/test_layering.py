@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import datetime as dt
 from collections import defaultdict
+from pathlib import Path
 
 import numpy as np
 import pytest
 
 from ledgerlens import jobs
 from ledgerlens.operators.layering import currency_hopping, flagged_exposure, layering_chains, scatter_gather
+from ledgerlens.session import shared_dir
 from ledgerlens.sources.tables import LEDGER_SCHEMA, read_ledger
 
 DAY = dt.timedelta(hours=24)
@@ -106,6 +108,18 @@ def test_hopping_equals_a_plain_search(spark, request, folder):
     assert {tuple(r) for r in jobs.currency_hopping(spark, data_dir).collect()} == want
 
 
+def test_hopping_stores_transfers_once(spark):
+    # Made-up transfers: a route with six currency changes among many payments that no route uses.
+    start = dt.datetime(2022, 9, 1)
+    idle = [(i, start, "1", f"P{i}", "1", f"Q{i}", None, "Euro", None, "Euro", None, False) for i in range(20_000)]
+    hops = [(20_000 + i, start + dt.timedelta(hours=i), "1", f"R{i}", "1", f"R{i + 1}", None, "Euro", None, "Yen", None, False) for i in range(6)]
+    folder = Path(shared_dir(spark))
+    before = sum(f.stat().st_size for f in folder.rglob("*") if f.is_file())
+    found = currency_hopping(spark.createDataFrame(idle + hops, LEDGER_SCHEMA)).collect()
+    assert {tuple(r) for r in found} == {(f"R{i}", "1", 6 - i, 1, start + dt.timedelta(hours=i)) for i in range(5)}
+    assert sum(f.stat().st_size for f in folder.rglob("*") if f.is_file()) - before < 1_000_000
+
+
 def test_empty_ledger(spark):
     empty = spark.createDataFrame([], LEDGER_SCHEMA)
     for search in (layering_chains, flagged_exposure, scatter_gather, currency_hopping):
