@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.exact_sql import pct_sql
-from ledgerlens.functions.measures import pct
+from ledgerlens.functions.measures import dealt_evenly, pct
 from ledgerlens.functions.text import strip_bank_zeros, strip_space, value_form
 from ledgerlens.session import fresh_dir
 from ledgerlens.sources.tables import LEDGER_COLUMNS
@@ -34,11 +34,12 @@ def ledger_null_profile(tx: DataFrame) -> DataFrame:
 def duplicate_transfers(tx: DataFrame) -> DataFrame:
     """Groups of two or more rows equal in every column but the id (null equals null).
 
-    One grouped aggregation of min, max and count: a group holding a third of
-    the ledger is folded partially on every task before the shuffle.
+    One grouped aggregation of min, max and count over evenly dealt rows: a
+    group holding a third of the ledger is folded partially on every task
+    before the shuffle, and no task holds more than its share of the groups.
     """
     return (
-        tx.groupBy(*TRANSFER_COLUMNS)
+        dealt_evenly(tx).groupBy(*TRANSFER_COLUMNS)
         .agg(
             F.min("transaction_id").alias("first_transaction_id"),
             F.max("transaction_id").alias("last_transaction_id"),
@@ -123,7 +124,7 @@ def normalized_ledger(tx: DataFrame, variants: DataFrame | None = None) -> DataF
     stored to have the ledger's category columns scanned once for it rather
     than once per column mapped.
     """
-    kept = tx.groupBy(*TRANSFER_COLUMNS).agg(F.min("transaction_id").alias("transaction_id"))
+    kept = dealt_evenly(tx).groupBy(*TRANSFER_COLUMNS).agg(F.min("transaction_id").alias("transaction_id"))
     if variants is None:
         variants = value_variants(tx)
     out = kept
