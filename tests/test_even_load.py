@@ -5,10 +5,11 @@ from __future__ import annotations
 import pytest
 
 from ledgerlens.operators.quality import duplicate_transfers, normalized_ledger
+from ledgerlens.operators.summaries import account_risk, account_risk_all
 from ledgerlens.sources.tables import read_ledger
 
 
-@pytest.mark.parametrize("report", [duplicate_transfers, normalized_ledger])
+@pytest.mark.parametrize("report", [account_risk, account_risk_all, duplicate_transfers, normalized_ledger])
 def test_rows_are_dealt_out_before_they_are_grouped(spark, small_dir, report):
     plan = report(read_ledger(spark, small_dir))._jdf.queryExecution().executedPlan().toString()
     # Plans are printed from the last step to the first.
