@@ -28,7 +28,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerlens.llm.common import id_and_text, stored
+from ledgerlens.llm.common import id_and_text, likely_among, stored
 from ledgerlens.llm.words import mixed, sequence_hashes, word_hashes
 from ledgerlens.operators.networks import component_labels
 
@@ -292,7 +292,8 @@ def near_copies(docs: DataFrame) -> DataFrame:
         F.min_by("first", "doc_id").alias("first"), F.min("doc_id").alias("doc_id")
     )
     regions = stored(region_keys(nodes), "near-copy-blocks")
-    links = region_links(texts.join(regions, "doc_id"))
+    compared = likely_among(texts, regions, "doc_id").where("_listed").drop("_listed")
+    links = region_links(compared.join(regions, "doc_id"))
     copies = stored(nodes.select(*key, F.col("doc_id").alias("node")), "shingle-set-owners")
     labels = component_labels(links, copies.select("node"))
     owners = copies.join(labels, "node").select(*key, "root")
