@@ -22,7 +22,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerlens.llm.common import stored
+from ledgerlens.llm.common import likely_among, stored
 
 EDITS = 1
 # In shorter lines one edit often makes another word or number, so only their exact copies are removed.
@@ -151,7 +151,8 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     listed = distinct.select("place", F.posexplode("keys").alias("at", "key")).withColumn("full", F.col("at") < 2)
     met = stored(_counted(listed).select("place.*").distinct(), "lines-to-compare")
     listings = F.array(*(F.struct(*(c.alias(name) for name, c in p.items())) for p in places("line")))
-    rows = lines.join(met, ["doc_id", "line_no"]).select(
+    compared = likely_among(lines, met, "doc_id", "line_no").where("_listed").drop("_listed")
+    rows = compared.join(met, ["doc_id", "line_no"]).select(
         place.alias("place"), "line", F.explode(listings).alias("listed")
     )
     rows = stored(_counted(rows.select("place", "line", "listed.*")), "line-groups")
@@ -188,13 +189,16 @@ def dedup_lines(docs: DataFrame) -> DataFrame:
     removed = removed_lines(docs).select(F.col("doc_id").alias("_doc_id"), F.col("removed").alias("_removed"))
     removed = stored(removed, "removed-lines")
     lines = F.split("text", "\n")
+    told = likely_among(docs, removed.withColumnRenamed("_doc_id", "doc_id"), "doc_id")
     # Counted before the join, so that callers who drop the text do not shuffle it.
-    counted = docs.withColumn("_n_lines", F.coalesce(F.size(lines), F.lit(0)))
+    n_lines = F.coalesce(F.size(lines), F.lit(0))
+    counted = told.where("_listed").withColumn("_n_lines", n_lines)
+    whole = told.where("NOT _listed").withColumn("_n_lines", n_lines)
     kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col("_removed"))
     text = F.array_join(F.transform(kept, lambda i: F.get(lines, i)), "\n")
     joined = counted.join(removed, F.col("doc_id") == F.col("_doc_id"), "left")
     cut = joined.withColumn("text", F.when(F.col("_removed").isNull(), F.col("text")).otherwise(text))
-    return cut.select(
+    return cut.unionByName(whole, allowMissingColumns=True).select(
         *(c for c in docs.columns if c not in ("n_lines", "removed")),
         F.col("_n_lines").alias("n_lines"),
         F.coalesce("_removed", F.array().cast("array<int>")).alias("removed"),

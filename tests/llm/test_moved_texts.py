@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.llm import near_copies as copies
 from ledgerlens.llm.common import likely_among
+from ledgerlens.llm.line_dedup import dedup_lines
 
 
 @pytest.fixture()
@@ -32,6 +33,15 @@ def test_every_listed_key_is_told_and_few_others(spark):
         assert sum(counts.values()) == 100_001 and counts.get((True, False), 0) < 500
 
 
+def test_documents_without_repeated_lines_stay_where_they_are(spark, no_broadcast):
+    docs = spark.range(0, 200, 1, 1).select(
+        F.col("id").alias("doc_id"), F.when(F.col("id") < 20, "the same line").otherwise(F.concat(F.lit("line "), "id")).alias("text")
+    )
+    cut = dedup_lines(docs).select("doc_id", "removed", F.spark_partition_id().alias("part")).collect()
+    assert sorted(r.doc_id for r in cut if r.removed) == list(range(1, 20))
+    assert len(cut) == 200 and len({r.part for r in cut if not r.removed}) == 1
+
+
 def test_only_documents_with_a_possible_copy_are_joined(spark, no_broadcast, monkeypatch):
     def words(start):
         return " ".join(f"w{i}" for i in range(start, start + 50))
