@@ -4,8 +4,9 @@ A text is split into words by the tokenizer's pattern. Every task keeps a
 DuckDB database with the merge table. A recursive query starts from one row per
 byte of each new word; each step joins the words' neighbouring tokens with the
 merge table and contracts the leftmost pair of least rank, until no pair is
-left. An ordered aggregation then writes out the ids and the bytes they stand
-for. Words are remembered, so each is encoded once per worker.
+left. Each word's tokens are then put in order, and its ids and the bytes they
+stand for are written. Words are remembered, and those in use
+stay when a worker forgets the others.
 """
 
 from __future__ import annotations
@@ -23,7 +24,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.llm.common import id_and_text
 
-# Words that a worker remembers before it starts afresh, and words encoded by one query.
+# Words that a worker remembers before it forgets those not in use, and words encoded by one query.
 MAX_WORDS = 300_000
 WORDS_AT_ONCE = 20_000
 # Longer words (in bytes) contract equal pairs together. Their queries stop after some steps and go on from there,
@@ -92,10 +93,7 @@ SELECT word, pos, token, step FROM state
 JOIN (SELECT word, max(step) AS step FROM state GROUP BY word) USING (word, step)
 """
 
-WRITTEN_SQL = """
-SELECT word, string_agg(token::VARCHAR, ',' ORDER BY pos) AS ids, string_agg(hex, '' ORDER BY pos) AS bytes
-FROM encoded JOIN tokens USING (token) GROUP BY word ORDER BY word
-"""
+TOKENS_SQL = "SELECT word, token FROM encoded ORDER BY word, pos"
 
 
 def read_ranks(lines: str) -> dict[bytes, int]:
@@ -119,12 +117,11 @@ class ByteEncoder:
             if token[:i] in self.ranks and token[i:] in self.ranks
         ]
         merges = pa.table(dict(zip(("first", "second", "merged"), map(pa.array, zip(*cuts)))))
-        tokens = pa.table({"token": list(self.ranks.values()), "hex": [token.hex() for token in self.ranks]})
+        self.digits = {rank: str(rank) for rank in self.ranks.values()}
+        self.data = {rank: token for token, rank in self.ranks.items()}
         self.db = duckdb.connect(config={"threads": 1, "memory_limit": "500MB"})
         self.db.register("cuts", merges)
-        self.db.register("names", tokens)
         self.db.execute("CREATE TABLE merges AS SELECT first::INT AS first, second::INT AS second, merged::INT AS merged FROM cuts")
-        self.db.execute("CREATE TABLE tokens AS SELECT token::INT AS token, hex FROM names")
 
     def rows(self, words: list[bytes]) -> pa.Table:
         """One row per byte of each word; a word that is itself a token has one row."""
@@ -146,15 +143,21 @@ class ByteEncoder:
             encoded = self.db.sql(sql).to_arrow_table()
             going = sql is LONG_WORDS_SQL and max(encoded["step"].to_pylist()) == LONG_STEPS
         self.db.register("encoded", encoded)
-        for at, ids, data in self.db.execute(WRITTEN_SQL).fetchall():
-            self.ids[words[at]], self.bytes[words[at]] = ids, bytes.fromhex(data)
+        ordered = self.db.sql(TOKENS_SQL).to_arrow_table()
+        tokens = ordered["token"].to_pylist()
+        digits, data = (list(map(names.__getitem__, tokens)) for names in (self.digits, self.data))
+        ends = np.cumsum(np.bincount(ordered["word"].to_numpy())).tolist()
+        for word, start, end in zip(words, [0, *ends], ends):
+            self.ids[word], self.bytes[word] = ",".join(digits[start:end]), b"".join(data[start:end])
 
     def encode(self, texts: list[str]) -> Iterator[tuple[str, bytes]]:
         """The ids of each text, joined by commas, and the bytes that they decode to."""
         split = [self.split(text) for text in texts]
+        used = set().union(*split)
         if len(self.ids) > MAX_WORDS:
-            self.ids, self.bytes = {}, {}
-        new = list(set().union(*split) - self.ids.keys())
+            kept = used & self.ids.keys()
+            self.ids, self.bytes = ({word: known[word] for word in kept} for known in (self.ids, self.bytes))
+        new = list(used - self.ids.keys())
         short = [word for word in new if len(word.encode()) <= LONG_WORD]
         for i in range(0, len(short), WORDS_AT_ONCE):
             self.learn(short[i : i + WORDS_AT_ONCE], SHORT_WORDS_SQL)

@@ -7,6 +7,7 @@ import random
 import pytest
 import tiktoken
 
+from ledgerlens.llm import byte_pairs
 from ledgerlens.llm.byte_pairs import ByteEncoder, encode_bytes, read_ranks
 from ledgerlens.llm.jobs import BYTE_PATTERN, byte_ranks
 
@@ -48,6 +49,18 @@ def test_ids_equal_the_library(library):
         assert decoded == text.encode()
 
 
+def test_words_in_use_are_not_encoded_again(library, monkeypatch):
+    monkeypatch.setattr(byte_pairs, "MAX_WORDS", 3)
+    encoder = ByteEncoder(byte_ranks(), BYTE_PATTERN)
+    learnt, learn = [], encoder.learn
+    monkeypatch.setattr(encoder, "learn", lambda words, sql: (learnt.extend(words), learn(words, sql)))
+    texts = ["often qqxz seldom", "often qqxz again zzkw", "often qqxz seldom"]
+    for text in texts:
+        assert [ids for ids, _ in encoder.encode([text])] == [",".join(map(str, library.encode_ordinary(text)))]
+    assert sorted(learnt) == sorted(["often", " qqxz", " seldom", " again", " zzkw"])
+    assert len(encoder.ids) == len(encoder.bytes) == 3
+
+
 def test_every_row_is_encoded(spark, library):
     rows = [(i, t, 0, "x") for i, t in enumerate(ODD_TEXTS)] + [(4, ODD_TEXTS[4], 0, "x")]
     docs = spark.createDataFrame(rows, "doc_id long, text string, ids int, decoded string").repartition(2)
