@@ -20,3 +20,8 @@ def test_rows_are_dealt_out_before_they_are_grouped(spark, small_dir, report):
     plan = report(read_ledger(spark, small_dir))._jdf.queryExecution().executedPlan().toString()
     # Plans are printed from the last step to the first.
     assert "hashpartitioning(transaction_id" in plan[plan.rindex("HashAggregate") :]
+
+
+def test_transfers_are_not_multiplied_to_count_distinct_values(spark, small_dir):
+    plan = account_risk_all(read_ledger(spark, small_dir))._jdf.queryExecution().executedPlan().toString()
+    assert "Expand" not in plan
