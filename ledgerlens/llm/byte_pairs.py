@@ -5,8 +5,8 @@ DuckDB database with the merge table. A recursive query starts from one row per
 byte of each new word; each step joins the words' neighbouring tokens with the
 merge table and contracts the leftmost pair of least rank, until no pair is
 left. Each word's tokens are then put in order, and its ids and the bytes they
-stand for are written. Words are remembered, and those in use
-stay when a worker forgets the others.
+stand for are written. Words are remembered, and those met again stay when a
+worker forgets the others.
 """
 
 from __future__ import annotations
@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.llm.common import id_and_text
 
-# Words that a worker remembers before it forgets those not in use, and words encoded by one query.
+# Words that a worker remembers before it forgets those not met again, and words encoded by one query.
 MAX_WORDS = 300_000
 WORDS_AT_ONCE = 20_000
 # Longer words (in bytes) contract equal pairs together. Their queries stop after some steps and go on from there,
@@ -110,6 +110,7 @@ class ByteEncoder:
         self.single = np.array([self.ranks[bytes([b])] for b in range(256)], np.int32)
         self.ids: dict[str, str] = {}
         self.bytes: dict[str, bytes] = {}
+        self.again: set[str] = set()
         cuts = [
             (self.ranks[token[:i]], self.ranks[token[i:]], rank)
             for token, rank in self.ranks.items()
@@ -154,9 +155,11 @@ class ByteEncoder:
         """The ids of each text, joined by commas, and the bytes that they decode to."""
         split = [self.split(text) for text in texts]
         used = set().union(*split)
+        again = used & self.ids.keys()
+        self.again |= again
         if len(self.ids) > MAX_WORDS:
-            kept = used & self.ids.keys()
-            self.ids, self.bytes = ({word: known[word] for word in kept} for known in (self.ids, self.bytes))
+            self.ids, self.bytes = ({word: known[word] for word in self.again} for known in (self.ids, self.bytes))
+            self.again = again
         new = list(used - self.ids.keys())
         short = [word for word in new if len(word.encode()) <= LONG_WORD]
         for i in range(0, len(short), WORDS_AT_ONCE):
